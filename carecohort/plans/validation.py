@@ -203,3 +203,39 @@ SELECT 'utilization_ratio' AS "check", 'claims' AS table_name, 'conditions_utili
   CASE WHEN affected <= 100 OR m1 IS NULL OR coalesce(m0, 0) = 0 THEN 'skip' WHEN m1 / m0 < 1.2 THEN 'warning' ELSE 'info' END AS severity,
   n, CASE WHEN affected > 100 AND m1 IS NOT NULL AND coalesce(m0, 0) > 0 THEN m1 / m0 END AS observed FROM a
 """
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carecohort.operators.audits import check_constraints as run
+    return run(_tables(spark, data_dir))
+
+
+def check_metric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carecohort.operators.audits import check_metric_bounds as run
+    return run(_tables(spark, data_dir, ["members", "member_conditions", "conditions", "claims"]))
+
+
+def _count_row(table: str, lo: str, hi: str, members_rows: bool = False) -> str:
+    n = f"(SELECT count(*) FROM {table})"
+    return (f"SELECT 'check_row_counts' AS \"check\", '{table}' AS table_name, 'row_count' AS subject, "
+            f"CASE WHEN {n} < {lo} THEN 'error' WHEN {n} > {hi} THEN 'warning' ELSE 'info' END AS severity, "
+            f"{n} AS n, CAST({n} AS DOUBLE) AS observed")
+
+
+_E = "greatest(50, floor((SELECT count(*) FROM members) * 0.002))"
+_T = f"greatest(50, floor({_E} / 2))"
+CHECK_ROW_COUNTS_SQL = "\nUNION ALL\n".join([
+    _count_row("insurers", "8", "8"), _count_row("plans", "40", "40"), _count_row("conditions", "50", "120"),
+    _count_row("members", "1000", "10000000"),
+    _count_row("facilities", f"greatest(50, {_E} - {_T})", f"{_E} + {_T}"),
+])
+
+VALIDATE_DATASET_SQL = "WITH f AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})" for q in [CHECK_ROW_COUNTS_SQL, CHECK_PRIMARY_KEYS_SQL, CHECK_FOREIGN_KEYS_SQL,
+                                     CHECK_PATTERNS_SQL, CHECK_RANGES_SQL, CHECK_PERIOD_ORDER_SQL, RATE_RATIO_SQL,
+                                     COOCCURRENCE_RATE_SQL, COHORT_MEAN_GAP_SQL, UTILIZATION_RATIO_SQL]) + """)
+SELECT * FROM f
+UNION ALL
+SELECT 'verdict', NULL, NULL, CASE WHEN count(*) FILTER (WHERE severity = 'error') > 0 THEN 'error' ELSE 'info' END,
+  count(*) FILTER (WHERE severity = 'error'), NULL FROM f
+"""
