@@ -49,7 +49,7 @@ def claim_amounts(events: DataFrame, keys: list[str], seed: int = M.DEFAULT_SEED
     With ``age_col`` the amount is scaled x0.7 under 18 and x1.4 from 65 before clipping.
     """
     types = M.CLAIM_TYPES
-    t = categorical(uniform("claim_type", *keys, seed=seed), list(range(len(types))), [x[1] for x in types])
+    t = categorical(F.col("_u_type"), list(range(len(types))), [x[1] for x in types])
     z = std_normal("claim_amount", *keys, seed=seed)
     mu = by_group(F.col("_type"), {i: x[2] for i, x in enumerate(types)})
     sigma = by_group(F.col("_type"), {i: x[3] for i, x in enumerate(types)})
@@ -60,7 +60,8 @@ def claim_amounts(events: DataFrame, keys: list[str], seed: int = M.DEFAULT_SEED
         young, old = M.CLAIM_AGE_FACTORS
         raw = raw * F.when(F.col(age_col) < 18, F.lit(young)).when(F.col(age_col) >= 65, F.lit(old)).otherwise(F.lit(1.0))
     amount = F.floor(F.least(F.greatest(raw, lo), hi) * F.lit(100.0) + F.lit(0.5)) / F.lit(100.0)
-    return events.withColumn("_type", t).withColumn("amount", amount.cast("decimal(12,2)")).drop("_type")
+    return events.withColumn("_u_type", uniform("claim_type", *keys, seed=seed)).withColumn("_type", t) \
+        .withColumn("amount", amount.cast("decimal(12,2)")).drop("_type", "_u_type")
 
 
 def scale_amounts_by_age(claims: DataFrame, members: DataFrame, bounds=M.CLAIM_AMOUNT_BOUNDS) -> DataFrame:

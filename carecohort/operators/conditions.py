@@ -164,15 +164,7 @@ def calibrate_rate_ratio(members: DataFrame, links: DataFrame, conditions: DataF
 
 def _quota_by_column(pool: DataFrame, quota_col: str, stream: str, seed: int) -> DataFrame:
     """Exactly quota_col rows per age group, uniformly (quota varies by group)."""
-    u = uniform(stream, KEY, seed=seed)
-    buckets = 256
-    x = pool.withColumn("_u", u).withColumn("_bucket", F.floor(F.col("_u") * buckets).cast("int"))
-    sizes = x.groupBy("age_group", "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy("age_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).select("age_group", "_bucket", "_offset")
-    ranked = x.join(offsets, ["age_group", "_bucket"]).withColumn(
-        "_rank", F.col("_offset") + F.row_number().over(Window.partitionBy("age_group", "_bucket").orderBy("_u", KEY)))
-    return ranked.where(F.col("_rank") <= F.col(quota_col)).select(KEY, "age_group")
+    return quota_sample(pool, KEY, ["age_group"], quota_col, stream, seed).select(KEY, "age_group")
 
 
 def rule_catalog(rules: DataFrame, conditions: DataFrame) -> DataFrame:

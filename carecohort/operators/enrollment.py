@@ -19,9 +19,10 @@ def select_covered(members: DataFrame, rate: float = M.COVERAGE_RATE, seed: int
 
 def coverage_tier(df: DataFrame, seed: int = M.DEFAULT_SEED) -> DataFrame:
     tiers = M.COVERAGE_TIERS
-    tier = categorical(uniform("coverage_tier", KEY, seed=seed), [t for t, _, _ in tiers], [w for _, w, _ in tiers])
-    return (df.withColumn("coverage_tier", tier)
-              .withColumn("tier_factor", tier_factor(F.col("coverage_tier"))))
+    tier = categorical(F.col("_u_tier"), [t for t, _, _ in tiers], [w for _, w, _ in tiers])
+    return (df.withColumn("_u_tier", uniform("coverage_tier", KEY, seed=seed))
+              .withColumn("coverage_tier", tier)
+              .withColumn("tier_factor", tier_factor(F.col("coverage_tier"))).drop("_u_tier"))
 
 
 def tier_factor(tier):
@@ -31,18 +32,18 @@ def tier_factor(tier):
 def plan_position(df: DataFrame, n_plans_col: str | None = None, seed: int = M.DEFAULT_SEED, ref=M.REF_DATE) -> DataFrame:
     """Plan position 1-5 by enrollment band preference; vectors are cut to the insurer's plan count."""
     band = enroll_band(age_years(F.col("dob"), ref))
-    u = uniform("plan_position", KEY, seed=seed)
+    u = F.col("_u_position")
     positions = [1, 2, 3, 4, 5]
 
     def choice(n):
         prefs = {b: categorical(u, positions[:n], w[:n]) for b, w in M.PLAN_PREFERENCES.items()}
         return by_group(F.col("band"), prefs, categorical(u, positions[:n], M.PLAN_PREFERENCE_DEFAULT[:n]))
 
-    out = df.withColumn("band", band)
+    out = df.withColumn("band", band).withColumn("_u_position", uniform("plan_position", KEY, seed=seed))
     if n_plans_col is None:
-        return out.withColumn("position", choice(5).cast("int"))
+        return out.withColumn("position", choice(5).cast("int")).drop("_u_position")
     n = F.least(F.col(n_plans_col), F.lit(5))
-    return out.withColumn("position", by_group(n, {k: choice(k) for k in range(1, 6)}).cast("int"))
+    return out.withColumn("position", by_group(n, {k: choice(k) for k in range(1, 6)}).cast("int")).drop("_u_position")
 
 
 def choose_plan(members: DataFrame, plans: DataFrame, seed: int = M.DEFAULT_SEED, ref=M.REF_DATE) -> DataFrame:

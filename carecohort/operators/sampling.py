@@ -52,29 +52,35 @@ def weighted_choice(df: DataFrame, keys: list[str], weights: DataFrame, value_co
             .drop("_b", "_lo", "_hi", "_u").withColumnRenamed("_v", out_col))
 
 
-def quota_sample(df: DataFrame, key: str, by: list[str], quota: int, stream: str = "quota",
-                 seed: int = DEFAULT_SEED, buckets: int = 256) -> DataFrame:
+def quota_sample(df: DataFrame, key: str, by: list[str], quota, stream: str = "quota",
+                 seed: int = DEFAULT_SEED, buckets: int = 4096) -> DataFrame:
     """Exactly min(quota, group size) rows per group, every subset equally likely.
 
+    ``quota`` is a number or the name of a column that is constant per group.
     Rows are ranked by a keyed uniform. A plain window per group would put a
-    whole group, however large, in one task; instead each row gets a bucket
-    of its uniform, bucket sizes per group are counted (a small table), and
-    only buckets that start below the quota are ranked, each in its own
-    window partition, with the counts of earlier buckets as offset.
+    whole group, however large, in one task. Instead each row gets a bucket
+    of its uniform and bucket sizes per group are counted (at most groups x
+    ``buckets`` rows). Buckets that end within the quota are taken whole with
+    no sort; only the one bucket per group that straddles the quota is ranked,
+    and it holds about 1/``buckets`` of its group.
     """
     u = uniform(stream, key, seed=seed)
-    x = df.withColumn("_u", u).withColumn("_bucket", F.floor(F.col("_u") * buckets).cast("int"))
     null_safe = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")).alias(f"_g{i}") for i, c in enumerate(by)]
     gcols = [f"_g{i}" for i in range(len(by))]
-    x = x.select("*", *null_safe)
-    sizes = x.groupBy(*gcols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    q = F.col(quota) if isinstance(quota, str) else F.lit(int(quota))
+    x = (df.withColumn("_u", u).withColumn("_bucket", F.floor(F.col("_u") * buckets).cast("int"))
+         .select("*", *null_safe, q.cast("long").alias("_quota")))
+    sizes = x.groupBy(*gcols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"), F.max("_quota").alias("_q"))
     before = Window.partitionBy(*gcols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sizes.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-               .where(F.col("_offset") < quota).select(*gcols, "_bucket", "_offset"))
-    kept = x.join(offsets, gcols + ["_bucket"], "inner")
+    plan = (sizes.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+            .where(F.col("_offset") < F.col("_q"))
+            .select(*gcols, "_bucket", "_offset", (F.col("_offset") + F.col("_cnt") <= F.col("_q")).alias("_whole")))
+    kept = x.join(plan, gcols + ["_bucket"], "inner")
+    whole = kept.where(F.col("_whole"))
     rank = F.row_number().over(Window.partitionBy(*gcols, "_bucket").orderBy("_u", key))
-    return (kept.withColumn("_rank", F.col("_offset") + rank).where(F.col("_rank") <= quota)
-            .drop("_u", "_bucket", "_offset", "_rank", *gcols))
+    edge = (kept.where(~F.col("_whole")).withColumn("_rank", F.col("_offset") + rank)
+            .where(F.col("_rank") <= F.col("_quota")).drop("_rank"))
+    return whole.unionByName(edge).drop("_u", "_bucket", "_offset", "_whole", "_quota", *gcols)
 
 
 def dense_ids(df: DataFrame, order: list[str], out_col: str, partitions: int | None = None) -> DataFrame:
