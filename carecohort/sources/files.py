@@ -125,7 +125,7 @@ def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
     """Read one delivered table; CSV is read as text and coerced to the contract types."""
     try:
         if fmt == "csv":
-            raw = spark.read.options(**CSV_OPTIONS).csv(path)
+            raw = spark.read.options(**dict(CSV_OPTIONS, emptyValue="")).csv(path)
             types = {f.name: f.dataType for f in raw.schema.fields}
             return raw.select(*[coerce(F.col(c), types[c], t).alias(c) if c in types else F.lit(None).cast(t).alias(c)
                                 for c, t in TABLE_COLUMNS[name]])
@@ -145,8 +145,12 @@ def write_csv(df: DataFrame, path: str, name: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` back into contract types."""
-    return spark.read.options(**CSV_OPTIONS).schema(contract_schema(name)).csv(path)
+    """Read a CSV folder written by :func:`write_csv` back into contract types.
+
+    A quoted empty field ("") reads as the empty string and \\N as NULL.
+    """
+    opts = dict(CSV_OPTIONS, emptyValue="")
+    return spark.read.options(**opts).schema(contract_schema(name)).csv(path)
 
 
 def reload_tables(tables: dict[str, DataFrame], target_dir: str, order=None) -> DataFrame:
