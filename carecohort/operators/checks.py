@@ -17,6 +17,7 @@ from carecohort.model import REF_DATE
 from carecohort.operators.findings import error_if_any, finding, union_all
 from carecohort.operators.prep import bmi, distinct_rows, holders_of, systolic_of
 from carecohort.sources.tables import PRIMARY_KEYS
+from carecohort.operators.joins import bounded_broadcast
 
 # Row-count bounds: (low, high); None means unbounded on that side.
 ROW_COUNT_BOUNDS = {
@@ -191,7 +192,7 @@ def check_insurer_chain(tables: dict[str, DataFrame], check: str = "check_insure
         frames.append(finding(agg, check, "members", "enrolled_without_insurer", F.col("n")))
         if "enrollments" in tables and "plans" in tables:
             plan_insurer = (distinct_rows(tables["enrollments"], "enrollment_id", "plan_id")
-                            .join(F.broadcast(tables["plans"].select("plan_id", F.col("insurance_id").alias("plan_insurer"))),
+                            .join(bounded_broadcast(tables["plans"].select("plan_id", F.col("insurance_id").alias("plan_insurer"))),
                                   "plan_id")
                             .select("enrollment_id", "plan_insurer"))
             agg = (m.where(F.col("insurance_id").isNotNull())

@@ -17,6 +17,7 @@ from carecohort.functions.rng import clip, std_normal, uniform, uniform_int
 from carecohort.operators.population import condition_count
 from carecohort.operators.prep import bmi, catalog_ids, condition_id_of, diastolic_of, distinct_rows, systolic_of
 from carecohort.operators.sampling import quota_sample, weighted_sample_k
+from carecohort.operators.joins import bounded_broadcast
 
 KEY = "member_id"
 
@@ -45,7 +46,7 @@ def match_condition_names(conditions: DataFrame, condition_weights: DataFrame, r
              .unionByName(comorbidity_rules.select(F.lit("rule_target").alias("source"), F.col("target").alias("raw_name")))
              .where(F.col("raw_name").isNotNull()).distinct()
              .withColumn("match_form", match_form(F.col("raw_name"))))
-    return (names.join(F.broadcast(catalog_ids(conditions)), "match_form", "left")
+    return (names.join(bounded_broadcast(catalog_ids(conditions)), "match_form", "left")
             .select("source", "raw_name", "match_form", "condition_id",
                     F.col("condition_id").isNotNull().alias("matched")))
 
@@ -53,7 +54,7 @@ def match_condition_names(conditions: DataFrame, condition_weights: DataFrame, r
 def band_weights(conditions: DataFrame, condition_weights: DataFrame) -> DataFrame:
     """(age_band, condition_id, weight) for names that match the catalog."""
     return (condition_weights.select("age_band", match_form(F.col("condition_name")).alias("match_form"), "weight")
-            .join(F.broadcast(catalog_ids(conditions)), "match_form", "inner")
+            .join(bounded_broadcast(catalog_ids(conditions)), "match_form", "inner")
             .groupBy("age_band", "condition_id").agg(F.max("weight").alias("weight")))
 
 
@@ -69,7 +70,7 @@ def risk_weights(conditions: DataFrame, condition_weights: DataFrame, risk_multi
     cells = ids.select("condition_id", F.inline(grid))
     base = band_weights(conditions, condition_weights)
     mults = (risk_multipliers.select("factor", match_form(F.col("condition_name")).alias("match_form"), "multiplier")
-             .join(F.broadcast(catalog_ids(conditions)), "match_form", "inner")
+             .join(bounded_broadcast(catalog_ids(conditions)), "match_form", "inner")
              .groupBy("condition_id").pivot("factor", [f for f, _ in M.RISK_FACTORS]).agg(F.max("multiplier")))
     raw = F.coalesce(F.col("weight"), F.lit(M.MISSING_BAND_WEIGHT))
     for factor, bit in M.RISK_FACTORS:
@@ -96,7 +97,7 @@ def assign_conditions(members: DataFrame, conditions: DataFrame, condition_weigh
     vectors = (risk_weights(conditions, condition_weights, risk_multipliers)
                .groupBy("age_band", "profile")
                .agg(F.collect_list(F.struct(F.col("condition_id").alias("id"), F.col("weight"))).alias("items")))
-    joined = prof.select(KEY, "age_band", "profile", "k").join(F.broadcast(vectors), ["age_band", "profile"], "inner")
+    joined = prof.select(KEY, "age_band", "profile", "k").join(bounded_broadcast(vectors), ["age_band", "profile"], "inner")
     return weighted_sample_k(joined, KEY, "k", "items", "condition_id", "condition_pick", seed).select(KEY, "condition_id")
 
 
@@ -120,7 +121,7 @@ def calibration_counts(members: DataFrame, links: DataFrame, conditions: DataFra
     need = min(N1, ceil(keep x m x N1 / N0)); added = max(0, need - c1).
     Returns (counts per group, members with group, exposure and holding flag).
     """
-    item_id = F.broadcast(condition_id_of(conditions, item))
+    item_id = bounded_broadcast(condition_id_of(conditions, item))
     holders = (links.select(KEY, "condition_id").join(item_id, "condition_id", "left_semi")
                .select(KEY).distinct().withColumn("holds", F.lit(True)))
     m = risk_profile(distinct_rows(members, KEY, "dob", "height_cm", "weight_kg", "smoker", "drinker",
@@ -151,14 +152,14 @@ def calibrate_rate_ratio(members: DataFrame, links: DataFrame, conditions: DataF
     like any diagnosis.
     """
     counts, m = calibration_counts(members, links, conditions, item, ratio, ref)
-    quotas = F.broadcast(counts.select("age_group", "deleted", "added"))
+    quotas = bounded_broadcast(counts.select("age_group", "deleted", "added"))
     item_id = condition_id_of(conditions, item)
     drop_pool = m.where(~F.col("obese") & F.col("holds")).join(quotas, "age_group")
     add_pool = m.where(F.col("obese") & ~F.col("holds")).join(quotas, "age_group")
     dropped = _quota_by_column(drop_pool, "deleted", "calibrate_drop", seed)
     added = _quota_by_column(add_pool, "added", "calibrate_add", seed)
-    kept = links.join(dropped.select(KEY).join(F.broadcast(item_id), how="inner"), [KEY, "condition_id"], "left_anti")
-    new_rows = diagnosis_dates(added.select(KEY).join(F.broadcast(item_id), how="inner"), m.select(KEY, "dob"), seed, ref)
+    kept = links.join(dropped.select(KEY).join(bounded_broadcast(item_id), how="inner"), [KEY, "condition_id"], "left_anti")
+    new_rows = diagnosis_dates(added.select(KEY).join(bounded_broadcast(item_id), how="inner"), m.select(KEY, "dob"), seed, ref)
     return counts, kept.unionByName(new_rows.select(*links.columns))
 
 
@@ -173,7 +174,7 @@ def rule_catalog(rules: DataFrame, conditions: DataFrame) -> DataFrame:
     Columns: rule_order, trigger_ids (array), n_triggers, target_id, probability,
     target_rate, min_age, delay_min_days, delay_max_days.
     """
-    ids = F.broadcast(catalog_ids(conditions))
+    ids = bounded_broadcast(catalog_ids(conditions))
     trig = (rules.select("rule_order", F.explode("triggers").alias("name"))
             .withColumn("match_form", match_form(F.col("name")))
             .join(ids, "match_form", "left")
@@ -197,17 +198,17 @@ def match_rules(members: DataFrame, links: DataFrame, rules: DataFrame, conditio
     see the links as they were before any rule ran.
     """
     cat = rule_catalog(rules, conditions)
-    known = F.broadcast(catalog_ids(conditions).select("condition_id"))
+    known = bounded_broadcast(catalog_ids(conditions).select("condition_id"))
     dob = distinct_rows(members, KEY, "dob").dropDuplicates([KEY])
     held = (distinct_rows(links, KEY, "condition_id", "diagnostic_date")
             .join(known, "condition_id", "left_semi")
             .join(dob.select(KEY), KEY, "left_semi"))
     trig = cat.select("rule_order", "n_triggers", F.explode("trigger_ids").alias("condition_id"))
-    per_rule = (held.join(F.broadcast(trig), "condition_id", "inner")
+    per_rule = (held.join(bounded_broadcast(trig), "condition_id", "inner")
                 .groupBy(KEY, "rule_order", "n_triggers")
                 .agg(F.countDistinct("condition_id").alias("held"), F.max("diagnostic_date").alias("last_trigger_date"))
                 .where(F.col("held") == F.col("n_triggers")))
-    targets = F.broadcast(cat.select("rule_order", "target_id", "min_age"))
+    targets = bounded_broadcast(cat.select("rule_order", "target_id", "min_age"))
     age = F.datediff(F.lit(ref), F.col("dob")) / F.lit(365.0)
     holds = held.select(KEY, F.col("condition_id").alias("target_id")).distinct().withColumn("holds", F.lit(True))
     return (per_rule.join(targets, "rule_order").join(dob, KEY, "inner")
@@ -223,7 +224,7 @@ def apply_probability_rules(matches: DataFrame, rules: DataFrame, conditions: Da
 
     When several rules add the same target to a member, the lowest rule_order wins.
     """
-    cat = F.broadcast(rule_catalog(rules, conditions).where(F.col("probability").isNotNull())
+    cat = bounded_broadcast(rule_catalog(rules, conditions).where(F.col("probability").isNotNull())
                       .select("rule_order", "target_id", "probability"))
     fired = (matches.where(~F.col("holds_target")).join(cat, "rule_order", "inner")
              .where(uniform("rule_fire", KEY, "rule_order", seed=seed) < F.col("probability")))
@@ -235,7 +236,7 @@ def apply_probability_rules(matches: DataFrame, rules: DataFrame, conditions: Da
 
 def target_rate_counts(matches: DataFrame, rules: DataFrame, conditions: DataFrame) -> DataFrame:
     """Per target-rate rule: matched, holders and added = max(0, min(n, round_half_even(rate x n)) - holders)."""
-    cat = F.broadcast(rule_catalog(rules, conditions).where(F.col("target_rate").isNotNull())
+    cat = bounded_broadcast(rule_catalog(rules, conditions).where(F.col("target_rate").isNotNull())
                       .select("rule_order", "target_rate"))
     agg = (matches.join(cat, "rule_order", "inner").groupBy("rule_order", "target_rate")
            .agg(F.count(F.lit(1)).alias("matched"), F.count_if(F.col("holds_target")).alias("holders")))
@@ -250,7 +251,7 @@ def apply_target_rate_rules(matches: DataFrame, rules: DataFrame, conditions: Da
     counts = target_rate_counts(matches, rules, conditions)
     cat = rule_catalog(rules, conditions).select("rule_order", "target_id")
     pool = (matches.where(~F.col("holds_target"))
-            .join(F.broadcast(counts.select("rule_order", "added").join(cat, "rule_order")), "rule_order", "inner")
+            .join(bounded_broadcast(counts.select("rule_order", "added").join(cat, "rule_order")), "rule_order", "inner")
             .withColumn("age_group", F.col("rule_order").cast("string")))
     chosen = _quota_by_column(pool, "added", "rule_top_up", seed)
     additions = (chosen.select(KEY, F.col("age_group").cast("int").alias("rule_order"))
@@ -268,7 +269,7 @@ def append_followups(links: DataFrame, additions: DataFrame, rules: DataFrame, s
     pair, is dropped (the lowest rule_order wins).
     """
     existing = (links.groupBy(KEY, "condition_id").agg(F.min("diagnostic_date").alias("diagnostic_date")))
-    delays = F.broadcast(rules.select("rule_order", F.coalesce("delay_min_days", F.lit(0)).alias("dmin"),
+    delays = bounded_broadcast(rules.select("rule_order", F.coalesce("delay_min_days", F.lit(0)).alias("dmin"),
                                       F.coalesce("delay_max_days", F.lit(365)).alias("dmax")))
     add = (additions.groupBy(KEY, "condition_id")
            .agg(F.min_by(F.struct("rule_order", "last_trigger_date"), F.col("rule_order")).alias("w"))
@@ -293,7 +294,7 @@ def adjust_vitals(members: DataFrame, links: DataFrame, conditions: DataFrame, e
     spark = members.sparkSession
     table = spark.createDataFrame([(v, match_form_py(c), float(mu), float(sd)) for v, c, mu, sd in eff],
                                   "vital string, match_form string, mu double, sd double")
-    table = F.broadcast(table.join(F.broadcast(catalog_ids(conditions)), "match_form", "inner").drop("match_form"))
+    table = bounded_broadcast(table.join(bounded_broadcast(catalog_ids(conditions)), "match_form", "inner").drop("match_form"))
     draws = (distinct_rows(links, KEY, "condition_id").join(table, "condition_id", "inner")
              .withColumn("effect", F.col("mu") + F.col("sd") * std_normal("vital_effect", KEY, "condition_id", "vital", seed=seed)))
     vitals = ["systolic", "diastolic", "heart_rate", "blood_oxygen"]

@@ -20,7 +20,7 @@ from carecohort.operators import population as P
 from carecohort.operators.checks import validate_dataset
 from carecohort.operators.sampling import dense_ids
 from carecohort.functions.rng import uniform, uniform_int
-from carecohort.session import checkpoint_root
+from carecohort.session import checkpoint_root, cut_lineage
 from carecohort.sources.tables import DATASET_TABLES, contract_columns, table_path
 
 KEY = "member_id"
@@ -52,18 +52,18 @@ def generate_members(keys: DataFrame, tables: dict[str, DataFrame], seed: int =
     m = P.blood_pressure(m, seed, ref).drop("systolic", "diastolic")
     m = P.blood_oxygen(m, seed)
     m = P.lifestyle_correlated(m, seed, ref)
-    base = m.drop("age_group").checkpoint(eager=True)
+    base = cut_lineage(m.drop("age_group"))
 
     cond = tables["conditions"]
     links = C.assign_conditions(base, cond, tables["condition_weights"], tables["risk_multipliers"], seed, ref)
     links = C.diagnosis_dates(links, base, seed, ref)
     _, links = C.calibrate_rate_ratio(base, links, cond, seed=seed, ref=ref)
-    links = links.checkpoint(eager=True)
+    links = cut_lineage(links)
     rules = tables["comorbidity_rules"]
     matches = C.match_rules(base, links, rules, cond, ref)
     prob = C.apply_probability_rules(matches, rules, cond, seed)
     _, rate = C.apply_target_rate_rules(matches, rules, cond, seed)
-    links = C.append_followups(links, prob.unionByName(rate), rules, seed, ref).checkpoint(eager=True)
+    links = cut_lineage(C.append_followups(links, prob.unionByName(rate), rules, seed, ref))
 
     vitals = C.adjust_vitals(base, links, cond, seed=seed)
     m = base.drop("blood_pressure", "heart_rate", "blood_oxygen").join(vitals, KEY, "inner")
@@ -100,7 +100,7 @@ def generate_dataset(spark: SparkSession, tables: dict[str, DataFrame], n_member
     gen_tables = dict(tables, facilities=facilities, conditions=conditions)
     members, links = generate_members(keys, gen_tables, seed, ref)
     save("member_conditions", links)
-    members = members.checkpoint(eager=True)
+    members = cut_lineage(members)
     enrolled, enrollments = E.enroll_members(members, plans, tables["state_weights"], seed, ref)
     enrollments = save("enrollments", enrollments)
     ids = enrolled.select(KEY, F.col("insurance_id").alias("_ins"), F.col("enrollment_id").alias("_enr"))

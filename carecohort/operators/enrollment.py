@@ -9,6 +9,7 @@ from carecohort import model as M
 from carecohort.functions.dates import age_years, enroll_band
 from carecohort.functions.rng import by_group, categorical, uniform, uniform_int, uniform_real
 from carecohort.operators.sampling import dense_ids, weighted_choice
+from carecohort.operators.joins import bounded_broadcast
 
 KEY = "member_id"
 
@@ -54,9 +55,9 @@ def choose_plan(members: DataFrame, plans: DataFrame, seed: int = M.DEFAULT_SEED
     numbered = plans.select("plan_id", "insurance_id").withColumn(
         "position", F.row_number().over(Window.partitionBy("insurance_id").orderBy("plan_id")))
     counts = numbered.groupBy("insurance_id").agg(F.count(F.lit(1)).alias("n_plans"))
-    chosen = chosen.join(F.broadcast(counts), "insurance_id", "inner")
+    chosen = chosen.join(bounded_broadcast(counts), "insurance_id", "inner")
     chosen = plan_position(chosen, "n_plans", seed, ref)
-    return chosen.join(F.broadcast(numbered), ["insurance_id", "position"], "inner").drop("n_plans")
+    return chosen.join(bounded_broadcast(numbered), ["insurance_id", "position"], "inner").drop("n_plans")
 
 
 def state_cost_factors(states: DataFrame, seed: int = M.DEFAULT_SEED) -> DataFrame:
@@ -100,8 +101,8 @@ def enroll_members(members: DataFrame, plans: DataFrame, state_weights: DataFram
     covered = choose_plan(covered, plans, seed, ref)
     covered = coverage_tier(covered, seed)
     covered = coverage_periods(covered, ref, seed=seed)
-    factors = F.broadcast(state_cost_factors(state_weights, seed).select(F.col("state_code").alias("state"), "factor"))
-    rates = F.broadcast(plans.select("plan_id", "base_rate"))
+    factors = bounded_broadcast(state_cost_factors(state_weights, seed).select(F.col("state_code").alias("state"), "factor"))
+    rates = bounded_broadcast(plans.select("plan_id", "base_rate"))
     age = age_years(F.col("dob"), ref)
     covered = (covered.join(factors, "state", "left").join(rates, "plan_id", "inner")
                .withColumn("premium", F.round(F.col("base_rate").cast("double") * age_factor(age)

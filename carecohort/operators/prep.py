@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carecohort.functions.dates import age_years
 from carecohort.functions.names import match_form, match_form_py
 from carecohort.model import CLAIM_YEARS, REF_DATE
+from carecohort.operators.joins import bounded_broadcast
 
 
 def distinct_rows(df: DataFrame, *cols: str) -> DataFrame:
@@ -39,7 +40,7 @@ def condition_id_of(conditions: DataFrame, name: str) -> DataFrame:
 
 def holders_of(member_conditions: DataFrame, conditions: DataFrame, name: str) -> DataFrame:
     """Distinct member ids holding the named condition."""
-    ids = F.broadcast(condition_id_of(conditions, name))
+    ids = bounded_broadcast(condition_id_of(conditions, name))
     return member_conditions.select("member_id", "condition_id").join(ids, "condition_id", "left_semi") \
         .select("member_id").distinct()
 

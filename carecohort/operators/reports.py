@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carecohort.functions.dates import age_years, claim_band
 from carecohort.model import REF_DATE
 from carecohort.operators.prep import distinct_rows, enrolled_members, exposure_window
+from carecohort.operators.joins import bounded_broadcast
 
 TOTAL = "decimal(22,2)"
 CLAIM_COLUMNS = ["claim_id", "member_id", "amount", "claim_date", "insurance_id"]
@@ -49,7 +50,7 @@ def claims_by_condition_category(claims: DataFrame, members: DataFrame, member_c
                                  conditions: DataFrame) -> DataFrame:
     """Claim volume per condition category, plus 'none' for members without a known condition."""
     cats = (distinct_rows(member_conditions, "member_id", "condition_id")
-            .join(F.broadcast(distinct_rows(conditions, "condition_id", "category")), "condition_id", "inner")
+            .join(bounded_broadcast(distinct_rows(conditions, "condition_id", "category")), "condition_id", "inner")
             .select("member_id", "category").distinct())
     m = distinct_rows(members, "member_id")
     member_cats = (m.join(cats, "member_id", "left")
@@ -93,7 +94,7 @@ def loss_ratio_by_plan(claims: DataFrame, members: DataFrame, enrollments: DataF
                        ref=REF_DATE) -> DataFrame:
     """Last-year claim cost per plan over the yearly premium of its enrolled members."""
     pairs = enrolled_members(members, enrollments).join(
-        F.broadcast(distinct_rows(plans, "plan_id")), "plan_id", "inner")
+        bounded_broadcast(distinct_rows(plans, "plan_id")), "plan_id", "inner")
     premiums = distinct_rows(enrollments, "enrollment_id", "premium")
     exposed = exposure_window(pairs, ref, keep_empty=True).withColumn(
         "exposure", F.when(F.col("days") > 0, F.col("exposure")).otherwise(F.lit(0.0)))
@@ -153,7 +154,7 @@ def member_claim_intervals(claims: DataFrame, min_hot_rows: int = 100_000) -> Da
     c = unique_claims(claims).select("claim_id", "member_id", "claim_date")
     hot = (c.groupBy("member_id").agg(F.count(F.lit(1)).alias("cnt"))
            .where(F.col("cnt") > F.lit(min_hot_rows)).select("member_id", F.lit(True).alias("hot")))
-    c = c.join(F.broadcast(hot), "member_id", "left").withColumn(
+    c = c.join(bounded_broadcast(hot), "member_id", "left").withColumn(
         "chunk", F.when(F.col("hot"), F.unix_date("claim_date")).otherwise(F.lit(0)))
     local = Window.partitionBy("member_id", "chunk").orderBy("claim_date", "claim_id")
     c = (c.withColumn("local_seq", F.row_number().over(local))
@@ -165,7 +166,7 @@ def member_claim_intervals(claims: DataFrame, min_hot_rows: int = 100_000) -> Da
         "member_id", "chunk",
         F.coalesce(F.sum("cnt").over(by_member.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
         F.lag("last_date").over(by_member).alias("prev_last"))
-    out = c.join(F.broadcast(chunks), ["member_id", "chunk"], "left")
+    out = c.join(bounded_broadcast(chunks), ["member_id", "chunk"], "left")
     return out.select(
         "claim_id", "member_id",
         (F.col("local_seq") + F.coalesce(F.col("offset"), F.lit(0))).cast("int").alias("seq"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carecohort.functions.rng import uniform
 from carecohort.model import DEFAULT_SEED
-from carecohort.session import checkpoint_root
+from carecohort.session import checkpoint_root, cut_lineage
 
 # Weight tables above this many rows are joined with a shuffle instead of a broadcast.
 BROADCAST_ROW_LIMIT = 200_000
@@ -99,7 +99,7 @@ def dense_ids(df: DataFrame, order: list[str], out_col: str, partitions: int | N
                .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    fixed = ordered.checkpoint(eager=True)
+    fixed = cut_lineage(ordered)
     sizes = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per partition: a bounded table, summed in one ordered pass.
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,6 +21,7 @@ from carecohort.operators import population as P
 from carecohort.operators import prep
 from carecohort.operators.sampling import dense_ids, quota_sample, sample_rows
 from carecohort.sources.tables import read_table, read_tables
+from carecohort.operators.joins import bounded_broadcast
 
 KEY = "member_id"
 
@@ -100,7 +101,7 @@ def weighted_sample_k(spark: SparkSession, data_dir: str) -> DataFrame:
     m = P.condition_count(m.withColumn("age_group", age_group(age)).withColumn("age_band", condition_band(age)))
     vectors = (C.band_weights(t["conditions"], t["condition_weights"])
                .groupBy("age_band").agg(F.collect_list(F.struct(F.col("condition_id").alias("id"), "weight")).alias("items")))
-    joined = m.join(F.broadcast(vectors), "age_band", "inner")
+    joined = m.join(bounded_broadcast(vectors), "age_band", "inner")
     from carecohort.operators.sampling import weighted_sample_k as sample_k
     return sample_k(joined, KEY, "k", "items", "condition_id", "band_pick").select(KEY, "condition_id")
 
@@ -325,7 +326,7 @@ def condition_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     mc = t["member_conditions"].select(KEY, "condition_id")
     members = prep.enrolled_members(t["members"], t["enrollments"]).select(KEY).distinct()
     held = mc.groupBy(KEY).agg(F.collect_set("condition_id").alias("held"))
-    observed = F.broadcast(mc.agg(F.sort_array(F.collect_set("condition_id")).alias("ids")))
+    observed = bounded_broadcast(mc.agg(F.sort_array(F.collect_set("condition_id")).alias("ids")))
     return (members.join(held, KEY, "left").join(observed, how="inner")
             .select(KEY, "held", F.explode("ids").alias("condition_id"))
             .select(KEY, "condition_id", F.coalesce(F.array_contains("held", F.col("condition_id")), F.lit(False)).alias("holds")))
@@ -406,7 +407,7 @@ def rate_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir, ["members", "enrollments", "plans"])
     m = prep.distinct_rows(t["members"].where(F.col("enrollment_id").isNotNull()), KEY, "enrollment_id", "dob")
     e = prep.distinct_rows(t["enrollments"], "enrollment_id", "plan_id", "coverage_tier", "premium")
-    p = F.broadcast(t["plans"].select("plan_id", "base_rate"))
+    p = bounded_broadcast(t["plans"].select("plan_id", "base_rate"))
     age = age_years(F.col("dob"))
     x = (m.join(e, "enrollment_id").join(p, "plan_id")
          .withColumn("age", age).withColumn("age_factor", E.age_factor(F.col("age")))
