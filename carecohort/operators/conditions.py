@@ -152,7 +152,8 @@ def calibrate_rate_ratio(members: DataFrame, links: DataFrame, conditions: DataF
     like any diagnosis.
     """
     counts, m = calibration_counts(members, links, conditions, item, ratio, ref)
-    quotas = bounded_broadcast(counts.select("age_group", "deleted", "added"))
+    # One row per age group (the model's groups, plus NULL for a missing birth date).
+    quotas = bounded_broadcast(counts.select("age_group", "deleted", "added"), at_most=len(M.AGE_GROUPS) + 1)
     item_id = condition_id_of(conditions, item)
     drop_pool = m.where(~F.col("obese") & F.col("holds")).join(quotas, "age_group")
     add_pool = m.where(F.col("obese") & ~F.col("holds")).join(quotas, "age_group")
@@ -250,8 +251,10 @@ def apply_target_rate_rules(matches: DataFrame, rules: DataFrame, conditions: Da
     """(counts per rule, additions): exactly ``added`` matched non-holders gain each rule's target."""
     counts = target_rate_counts(matches, rules, conditions)
     cat = rule_catalog(rules, conditions).select("rule_order", "target_id")
+    # At most one row per rule: the bound is the (small) rule catalog, counted instead of the matches.
+    per_rule = bounded_broadcast(counts.select("rule_order", "added").join(cat, "rule_order"), at_most=rules.count())
     pool = (matches.where(~F.col("holds_target"))
-            .join(bounded_broadcast(counts.select("rule_order", "added").join(cat, "rule_order")), "rule_order", "inner")
+            .join(per_rule, "rule_order", "inner")
             .withColumn("age_group", F.col("rule_order").cast("string")))
     chosen = _quota_by_column(pool, "added", "rule_top_up", seed)
     additions = (chosen.select(KEY, F.col("age_group").cast("int").alias("rule_order"))

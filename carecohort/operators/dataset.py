@@ -56,7 +56,8 @@ def generate_members(keys: DataFrame, tables: dict[str, DataFrame], seed: int =
 
     cond = tables["conditions"]
     links = C.assign_conditions(base, cond, tables["condition_weights"], tables["risk_multipliers"], seed, ref)
-    links = C.diagnosis_dates(links, base, seed, ref)
+    # Drawn links feed calibration several times (counts, pools, kept rows), so they are cut first.
+    links = cut_lineage(C.diagnosis_dates(links, base, seed, ref))
     _, links = C.calibrate_rate_ratio(base, links, cond, seed=seed, ref=ref)
     links = cut_lineage(links)
     rules = tables["comorbidity_rules"]

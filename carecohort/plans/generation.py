@@ -326,7 +326,8 @@ def condition_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     mc = t["member_conditions"].select(KEY, "condition_id")
     members = prep.enrolled_members(t["members"], t["enrollments"]).select(KEY).distinct()
     held = mc.groupBy(KEY).agg(F.collect_set("condition_id").alias("held"))
-    observed = bounded_broadcast(mc.agg(F.sort_array(F.collect_set("condition_id")).alias("ids")))
+    # A global aggregate is one row; its array holds at most the distinct condition ids observed.
+    observed = bounded_broadcast(mc.agg(F.sort_array(F.collect_set("condition_id")).alias("ids")), at_most=1)
     return (members.join(held, KEY, "left").join(observed, how="inner")
             .select(KEY, "held", F.explode("ids").alias("condition_id"))
             .select(KEY, "condition_id", F.coalesce(F.array_contains("held", F.col("condition_id")), F.lit(False)).alias("holds")))
