@@ -112,10 +112,13 @@ def dense_ids(df: DataFrame, order: list[str], out_col: str, partitions: int | N
 def sample_rows(df: DataFrame, key: str, n: int, stream: str = "sample", seed: int = DEFAULT_SEED) -> DataFrame:
     """At most n rows without replacement, the same for the same seed and input.
 
-    A top-n by keyed uniform: each partition keeps its own best n, so at most
-    n rows per partition move to the final merge.
+    The rows with the n smallest keyed uniforms (ties broken by key), found
+    as a quota over one group: whole buckets of the uniform below the n-th
+    row are kept without sorting and only the bucket that straddles it is
+    ranked. A plain ``orderBy().limit(n)`` would merge n rows from every
+    partition in a single task.
     """
-    return df.withColumn("_u", uniform(stream, key, seed=seed)).orderBy("_u", key).limit(n).drop("_u")
+    return quota_sample(df, key, [], int(n), stream, seed)
 
 
 def weighted_sample_k(df: DataFrame, key: str, k_col: str, items_col: str, out_col: str, stream: str,

@@ -150,3 +150,12 @@ def test_sample_rows_is_bounded_and_repeatable(keys):
 def test_sample_rows_moments(keys):
     m = sample_rows(keys, "member_id", 20_000).agg(F.avg("member_id")).first()[0]
     assert math.isclose(m, (N + 1) / 2, rel_tol=0.03)
+
+
+def test_sample_rows_equals_brute_force_top_n(keys):
+    """The bucketed sample is exactly the n rows first in (uniform, key) order."""
+    from carecohort.functions.rng import uniform
+    n = 3_333
+    got = {r[0] for r in sample_rows(keys, "member_id", n).select("member_id").collect()}
+    ranked = keys.withColumn("_u", uniform("sample", "member_id")).orderBy("_u", "member_id").limit(n)
+    assert got == {r[0] for r in ranked.select("member_id").collect()}
