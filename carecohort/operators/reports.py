@@ -141,32 +141,45 @@ def approx_distinct_claimants(claims: DataFrame, rsd: float = 0.005) -> DataFram
             .agg(F.approx_count_distinct("member_id", rsd).cast("long").alias("claimants")))
 
 
-def member_claim_intervals(claims: DataFrame, min_hot_rows: int = 100_000) -> DataFrame:
+def member_claim_intervals(claims: DataFrame, min_hot_rows: int = 100_000, chunk_rows: int = 100_000) -> DataFrame:
     """Per member, claims in (claim_date, claim_id) order with seq and days since the previous claim.
 
     A window per member would put all claims of a very large member in one
     task. Members holding more than ``min_hot_rows`` claims are therefore
-    split into one window partition per claim day; each day's numbering is
-    then offset by the counts of the member's earlier days, and the first
-    claim of a day looks back at the last date of the member's previous day.
-    The hot member list is bounded by rows / min_hot_rows, so it is broadcast.
+    split into chunks that follow the claim order: one per claim day, and
+    each day further cut into claim-id ranges of about ``chunk_rows`` claims
+    (sized from that day's id span and count). Each chunk is numbered on
+    its own; its numbering is then offset by the counts of the member's
+    earlier chunks, and its first claim looks back at the last date of the
+    previous chunk. The hot member list is bounded by rows / min_hot_rows.
     """
     c = unique_claims(claims).select("claim_id", "member_id", "claim_date")
     hot = (c.groupBy("member_id").agg(F.count(F.lit(1)).alias("cnt"))
            .where(F.col("cnt") > F.lit(min_hot_rows)).select("member_id", F.lit(True).alias("hot")))
-    c = c.join(bounded_broadcast(hot), "member_id", "left").withColumn(
-        "chunk", F.when(F.col("hot"), F.unix_date("claim_date")).otherwise(F.lit(0)))
-    local = Window.partitionBy("member_id", "chunk").orderBy("claim_date", "claim_id")
+    c = c.join(bounded_broadcast(hot), "member_id", "left").withColumn("hot", F.coalesce(F.col("hot"), F.lit(False)))
+    day = F.unix_date("claim_date")
+    # Id span and size of every hot member-day: only hot rows are aggregated.
+    spans = (c.where(F.col("hot")).groupBy("member_id", day.alias("chunk_day"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min("claim_id").alias("lo"), F.max("claim_id").alias("hi"))
+             .withColumn("parts", F.ceil(F.col("n") / F.lit(chunk_rows)))
+             .select("member_id", "chunk_day", "lo",
+                     (F.floor((F.col("hi") - F.col("lo")) / F.col("parts")) + F.lit(1)).alias("width")))
+    c = (c.withColumn("chunk_day", F.when(F.col("hot"), day).otherwise(F.lit(0)))
+         .join(bounded_broadcast(spans), ["member_id", "chunk_day"], "left")
+         .withColumn("chunk_part", F.when(F.col("hot"), F.floor((F.col("claim_id") - F.col("lo")) / F.col("width")))
+                     .otherwise(F.lit(0)).cast("long")))
+    local = Window.partitionBy("member_id", "chunk_day", "chunk_part").orderBy("claim_date", "claim_id")
     c = (c.withColumn("local_seq", F.row_number().over(local))
          .withColumn("local_gap", F.datediff(F.col("claim_date"), F.lag("claim_date").over(local))))
-    chunks = (c.where(F.col("hot")).groupBy("member_id", "chunk")
+    chunks = (c.where(F.col("hot")).groupBy("member_id", "chunk_day", "chunk_part")
               .agg(F.count(F.lit(1)).alias("cnt"), F.max("claim_date").alias("last_date")))
-    by_member = Window.partitionBy("member_id").orderBy("chunk")
+    # A hot member has about rows / chunk_rows + days chunks: a bounded window per member.
+    by_member = Window.partitionBy("member_id").orderBy("chunk_day", "chunk_part")
     chunks = chunks.select(
-        "member_id", "chunk",
+        "member_id", "chunk_day", "chunk_part",
         F.coalesce(F.sum("cnt").over(by_member.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
         F.lag("last_date").over(by_member).alias("prev_last"))
-    out = c.join(bounded_broadcast(chunks), ["member_id", "chunk"], "left")
+    out = c.join(bounded_broadcast(chunks), ["member_id", "chunk_day", "chunk_part"], "left")
     return out.select(
         "claim_id", "member_id",
         (F.col("local_seq") + F.coalesce(F.col("offset"), F.lit(0))).cast("int").alias("seq"),
