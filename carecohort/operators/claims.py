@@ -37,7 +37,7 @@ def expand_events(exposed: DataFrame, key: str = KEY, rate_col: str = "rate", se
     with_n = exposed.withColumn("_n", n).where(F.col("_n") > 0)
     offsets = F.transform(F.sequence(F.lit(1), F.col("_n")),
                           lambda i: uniform_int(0, F.col("days") - 1, uniform("event_day", key, i, seed=seed)).cast("int"))
-    return (with_n.select("*", F.posexplode(F.array_sort(offsets)).alias("_pos", "_off"))
+    return (with_n.select("*", F.posexplode(F.sort_array(offsets)).alias("_pos", "_off"))
             .withColumn("seq", (F.col("_pos") + 1).cast("int"))
             .withColumn("claim_date", F.date_add(F.col("win_start"), F.col("_off")))
             .drop("_n", "_pos", "_off"))
