@@ -30,14 +30,16 @@ def claim_rate(enrolled: DataFrame, counts: DataFrame | None, uplift: bool = Tru
 def expand_events(exposed: DataFrame, key: str = KEY, rate_col: str = "rate", seed: int = M.DEFAULT_SEED) -> DataFrame:
     """Poisson(rate x exposure) events per row, dated win_start + U{0 .. days - 1}, seq 1..n in date order.
 
-    Each row expands inside its own task (explode of a sorted array); the
-    count is drawn first and rows with no event are filtered before expansion.
+    Each row expands inside its own task (explode of a sorted array). A row
+    with no event explodes an empty array, so no filter repeats the count's
+    draw (``sequence(1, 0)`` would give two elements, hence the guard).
     """
     n = poisson(uniform("event_count", key, seed=seed), F.col(rate_col) * F.col("exposure"))
-    with_n = exposed.withColumn("_n", n).where(F.col("_n") > 0)
-    offsets = F.transform(F.sequence(F.lit(1), F.col("_n")),
+    with_n = exposed.withColumn("_n", n)
+    offsets = F.transform(F.sequence(F.lit(1), F.greatest(F.col("_n"), F.lit(1))),
                           lambda i: uniform_int(0, F.col("days") - 1, uniform("event_day", key, i, seed=seed)).cast("int"))
-    return (with_n.select("*", F.posexplode(F.sort_array(offsets)).alias("_pos", "_off"))
+    days = F.when(F.col("_n") > 0, F.sort_array(offsets)).otherwise(F.array().cast("array<int>"))
+    return (with_n.select("*", F.posexplode(days).alias("_pos", "_off"))
             .withColumn("seq", (F.col("_pos") + 1).cast("int"))
             .withColumn("claim_date", F.date_add(F.col("win_start"), F.col("_off")))
             .drop("_n", "_pos", "_off"))
