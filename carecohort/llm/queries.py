@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carecohort.llm.decontaminate import find_leaks
 from carecohort.llm.exact import exact_duplicates
+from carecohort.llm.language import identify_languages, train_languages
 from carecohort.llm.mixing import mix_sources
+from carecohort.llm.near import find_near_duplicates
+from carecohort.llm.quality import score_quality, train_quality
 from carecohort.llm.sharding import rendezvous_shard, shard_documents
+from carecohort.llm.tokens import read_tokens, write_tokens
+from carecohort.session import work_dir
 from carecohort.sources.tables import table_path
 
 SHARDS = 24
 
+# A byte-level vocabulary, in the folder that the environment variable TOKENIZER_DIR names.
+TOKENIZER = "byte_bpe_50k.json"
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -36,3 +47,43 @@ def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with identical text; of each the latest document stays."""
     return exact_duplicates(_table(spark, data_dir, "documents"), keep="largest")
+
+
+def _remainder(divisor: int) -> Column:
+    """A fixed number below ``divisor`` for each document, which decides whether models may learn from it."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").filter(_remainder(3) != 1).select("doc_id", F.col("quality").alias("label"))
+    return (score_quality(docs, train_quality(docs, labels))
+            .select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the corpus's own language marks."""
+    docs = _table(spark, data_dir, "documents")
+    return (identify_languages(docs, train_languages(docs.filter(_remainder(4) != 2)))
+            .select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, written to a token dataset in the checkpoint folder and read back from it."""
+    path = work_dir(spark, "tokens")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        write_tokens(_table(spark, data_dir, "documents"), path, file.read())
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return find_near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that lie in a ten-word passage of a benchmark item."""
+    leaks = find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return leaks.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

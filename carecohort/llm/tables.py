@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +30,31 @@ def uniform(seed: int, *keys: str | Column) -> Column:
     """A number in (0, 1) that depends only on ``seed`` and the keys, so reruns and lost tasks agree."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11)
     return (bits.cast("double") + 0.5) / float(1 << 53)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_labels: int = 200) -> dict[object, list[bytes]]:
+    """At most ``per_label`` whole, not empty texts for each of the most frequent labels.
+
+    ``labels`` has the columns ``doc_id`` and ``label``. Documents are chosen
+    by a hash of their id before any text is read, so only the chosen texts
+    reach the caller.
+    """
+    known = labels.filter("label is not null and doc_id is not null")
+    counts = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels).collect()
+    share = F.lit(0.0)
+    for row in counts:
+        share = F.when(F.col("label") == row["label"], F.lit(1.5 * per_label / row["count"])).otherwise(share)
+    most = 2 * per_label * max(1, len(counts))
+    drawn = known.filter(uniform(5, "doc_id") < share).orderBy(F.xxhash64(F.lit(6), "doc_id"), "doc_id").limit(most)
+    texts = (docs.select("doc_id", text_bytes().alias("bytes")).filter("length(bytes) > 0")
+             .join(F.broadcast(drawn), "doc_id").collect())
+    out: dict[object, list[bytes]] = {}
+    for row in sorted(texts, key=lambda r: hash_order(r["doc_id"])):
+        if len(out.setdefault(row["label"], [])) < per_label:
+            out[row["label"]].append(bytes(row["bytes"]))
+    return out
+
+
+def hash_order(key: object) -> bytes:
+    """A place for a key in an order that follows nothing else."""
+    return hashlib.blake2b(str(key).encode(), digest_size=8).digest()
