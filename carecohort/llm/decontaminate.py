@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecohort.llm.tables import text_bytes
+from carecohort.llm.tables import result_schema, text_bytes, whole_row
 from carecohort.llm.words import ALPHANUMERIC, hash_runs, hash_words, word_spans
 
 # Benchmark text whose windows a task holds at once, at some 50 bytes of memory per byte.
@@ -64,7 +64,8 @@ def spell(text: bytes, starts: np.ndarray, ends: np.ndarray, at: int, n: int) ->
     return b" ".join(bytes(text[s:e]).lower() for s, e in zip(starts[at:at + n].tolist(), ends[at:at + n].tolist()))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, block_bytes: int = BLOCK_BYTES,
+               with_rows: bool = False) -> DataFrame:
     """Search every document for the benchmark's windows of ``width`` consecutive words.
 
     Words are runs of ASCII letters and digits and characters beyond ASCII,
@@ -76,7 +77,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, block_byt
     and ``clean_text``, the text without each passage of hit words, or NULL
     where nothing was hit. Documents without words are never hit; items that
     are NULL or without words match nothing, and an empty benchmark leaves
-    all documents clean.
+    all documents clean. ``with_rows`` adds the whole input row as ``row``.
     """
     context = docs.sparkSession.sparkContext
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), text_bytes().alias("bytes"))
@@ -104,12 +105,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, block_byt
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(hit) for hit in hits], pa.int64()),
                  pa.array([int(hit.sum()) for hit in hits], pa.int64()),
-                 pa.array([sorted(found) for found in items], pa.list_(pa.string())), pa.array(clean, pa.string())],
-                ["doc_id", "n_words", "n_hit", "items", "clean_text"])
+                 pa.array([sorted(found) for found in items], pa.list_(pa.string())), pa.array(clean, pa.string()),
+                 *batch.columns[2:]], ["doc_id", "n_words", "n_hit", "items", "clean_text", *batch.schema.names[2:]])
 
-    rows = docs.select("doc_id", text_bytes().alias("bytes"))
-    doc_id = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(scan, f"doc_id {doc_id}, n_words long, n_hit long, items array<string>, clean_text string")
+    rows = docs.select("doc_id", text_bytes().alias("bytes"), *whole_row(docs, with_rows))
+    return rows.mapInArrow(scan, result_schema(rows, "n_words long, n_hit long, items array<string>, clean_text string"))
 
 
 def without(text: bytes, hit: np.ndarray) -> str:

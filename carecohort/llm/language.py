@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecohort.llm.tables import labelled_sample, text_bytes
+from carecohort.llm.tables import labelled_sample, result_schema, text_bytes, whole_row
 
 UNDETERMINED = "und"
 
@@ -104,14 +104,14 @@ def train_languages(docs: DataFrame, per_language: int = 300, order: int = 3) ->
     return ByteContexts(labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language), order)
 
 
-def identify_languages(docs: DataFrame, model: ByteContexts) -> DataFrame:
+def identify_languages(docs: DataFrame, model: ByteContexts, with_rows: bool = False) -> DataFrame:
     """The most likely language of every whole text.
 
     Returns one row per row of ``docs``: ``doc_id``, ``lang_pred`` and
     ``score``, the chance of that language if all are equally common
     beforehand. Texts that are NULL, empty or without any letter are ``und``
     with score 0, as are all if the model knows no language. On a tie the
-    first language by name wins.
+    first language by name wins. ``with_rows`` adds the whole input row as ``row``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -129,10 +129,10 @@ def identify_languages(docs: DataFrame, model: ByteContexts) -> DataFrame:
                 langs.append(contexts.languages[best])
                 scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                ["doc_id", "lang_pred", "score"])
+                [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), *batch.columns[3:]],
+                ["doc_id", "lang_pred", "score", *batch.schema.names[3:]])
 
     rows = docs.select("doc_id", text_bytes().alias("bytes"),
-                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
-    doc_id = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"doc_id {doc_id}, lang_pred string, score double")
+                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"),
+                       *whole_row(docs, with_rows))
+    return rows.mapInArrow(predict, result_schema(rows, "lang_pred string, score double"))

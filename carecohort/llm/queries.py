@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from carecohort.llm.decontaminate import find_leaks
 from carecohort.llm.exact import exact_duplicates
 from carecohort.llm.language import identify_languages, train_languages
+from carecohort.llm.lattice import score_texts
+from carecohort.llm.lines import remove_repeated_lines
 from carecohort.llm.mixing import mix_sources
 from carecohort.llm.near import find_near_duplicates
 from carecohort.llm.quality import score_quality, train_quality
@@ -23,6 +25,9 @@ SHARDS = 24
 # A byte-level vocabulary, in the folder that the environment variable TOKENIZER_DIR names.
 TOKENIZER = "byte_bpe_50k.json"
 
+# Its pieces alone, in order of frequency.
+PIECES = "byte_bpe_50k.tiktoken"
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -87,3 +92,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     leaks = find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return leaks.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from six sevenths of the corpus."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES), encoding="ascii") as file:
+        ranks = file.read()
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (_remainder(7) != 2).alias("learn"))
+    return score_texts(docs, ranks).withColumn("held_out", _remainder(7) == 2)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of lines that an earlier document has, and where these were."""
+    return remove_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines", "sources")

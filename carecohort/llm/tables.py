@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carecohort.session import work_dir
 
@@ -32,6 +33,17 @@ def uniform(seed: int, *keys: str | Column) -> Column:
     return (bits.cast("double") + 0.5) / float(1 << 53)
 
 
+def whole_row(docs: DataFrame, wanted: bool) -> list[Column]:
+    """All columns of ``docs`` as one column ``row``, which passes through a task whatever their names are."""
+    return [F.struct(*[docs[c] for c in docs.columns]).alias("row")] if wanted else []
+
+
+def result_schema(rows: DataFrame, columns: str) -> StructType:
+    """``doc_id`` as in ``rows``, then the given columns, then ``row`` if ``rows`` has it."""
+    own = StructType.fromDDL(columns)
+    return StructType([rows.schema["doc_id"], *own.fields, *[f for f in rows.schema.fields if f.name == "row"]])
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_labels: int = 200) -> dict[object, list[bytes]]:
     """At most ``per_label`` whole, not empty texts for each of the most frequent labels.
 
