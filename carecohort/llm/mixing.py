@@ -93,9 +93,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1.0,), share: float
     slices = (open_docs.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
               .withColumn("before", F.sum("words").over(upto) - F.col("words")))
     # One slice per source holds the document at which the words are used up.
-    edge = (slices.filter("before <= wanted").groupBy("source")
+    edge = stored(slices.filter("before <= wanted").groupBy("source")
             .agg(F.max_by(F.struct("slice", "before"), "slice").alias("edge"))
-            .select("source", F.col("edge.slice").alias("edge"), F.col("edge.before").alias("before")))
+            .select("source", F.col("edge.slice").alias("edge"), F.col("edge.before").alias("before")), "mix-edges")
     rank = W.partitionBy("source").orderBy("place", "doc_id")
     cut = (_with_source(open_docs, edge).filter("slice = edge")
            .withColumn("upto", F.col("before") + F.sum("size").over(rank.rowsBetween(W.unboundedPreceding, 0)))
@@ -109,9 +109,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1.0,), share: float
     sampled = (F.col("place") < F.col("cut_place")) | (
         (F.col("place") == F.col("cut_place")) & F.coalesce(F.col("doc_id") <= F.col("cut_doc"), F.lit(False)))
     # One more document may come closer to the target than none.
-    final = (_with_source(open_docs, cut).filter(~sampled).filter(F.col("size") < 2 * F.col("gap"))
+    final = stored(_with_source(open_docs, cut).filter(~sampled).filter(F.col("size") < 2 * F.col("gap"))
              .groupBy("source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "place", "doc_id")).alias("best"))
-             .select("source", F.col("best.doc_id").alias("final_doc")))
+             .select("source", F.col("best.doc_id").alias("final_doc")), "mix-finals")
     plan = (_with_source(_with_source(targets, cut, "left"), final, "left"))
     place = F.when(F.col("wanted") > 0, odds / (1 + odds))
     extra = (F.col("size") > 0) & F.coalesce(
