@@ -33,6 +33,9 @@ COUNTED = 2_000_000
 # Words of equal length that are segmented at once.
 ROWS = 20_000
 
+# Rows of a word table that a task takes together, so that each length has many words.
+TOGETHER = 200_000
+
 # Pieces longer than this are left out.
 LONGEST = 16
 
@@ -135,6 +138,19 @@ class PieceLattice:
         return out
 
 
+def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join small batches to tables of about ``TOGETHER`` rows."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= TOGETHER:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
 def count_words(docs: DataFrame, learn: str = "learn") -> DataFrame:
     """``word`` and how often the texts marked by the boolean column ``learn`` use it; words of other texts come with 0."""
 
@@ -181,7 +197,7 @@ def fit_pieces(words: DataFrame, lattice: PieceLattice, ends: int, rounds: int =
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             used = np.zeros(len(shared.value.pieces))
-            for batch in batches:
+            for batch in together(batches):
                 shared.value.log_chances([b" " + w for w in batch.column("word").to_pylist()], batch.column("n").to_numpy(), used)
             some = np.flatnonzero(used)
             yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(used[some])], ["piece", "uses"])
@@ -220,13 +236,14 @@ def score_texts(docs: DataFrame, ranks: str, learn: str = "learn", frequent: int
     end_score = np.log10((1 - built) * ends / max(train_tokens, 1) + built * np.exp(lattice.value.end_score))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in together(batches):
             words = batch.column("word").to_pylist()
             keys = [hash_words(word)[0][0] for word in words] if len(words) < 100 else hash_words(b" ".join(words))[0]
             pieces = lattice.value.log_chances([b" " + w for w in words]) + np.log(built)
             with np.errstate(divide="ignore"):
                 chance = np.logaddexp(np.log((1 - built) * batch.column("n").to_numpy() / max(train_tokens, 1)), pieces) / np.log(10)
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, dtype=np.uint64).view(np.int64)), batch.column("n"), pa.array(chance)], ["key", "n", "chance"])
+            table = pa.table({"key": np.array(keys, dtype=np.uint64).view(np.int64), "n": batch.column("n"), "chance": chance})
+            yield from table.to_batches(max_chunksize=50_000)
 
     words = stored(counted.mapInArrow(weigh, "key long, n long, chance double"), "word-chances")
     # The largest count such that at most `frequent` words are used more often.
