@@ -52,9 +52,9 @@ def enroll_band(age: Column) -> Column:
     return _left_closed(age, [18, 35, 45, 55, 65], ENROLL_BAND_LABELS)
 
 
-def claim_band(age: Column, labels: list[str] | None = None) -> Column:
-    """Claim band, right-closed: 18, 35, 45, 55, 65 and 75 fall in the younger band."""
-    return _right_closed(age, [18, 35, 45, 55, 65, 75], labels or CLAIM_BAND_LABELS)
+def claim_band(age: Column, labels: list[str] | None = None, edges: list[int] | None = None) -> Column:
+    """Claim band, right-closed: unless other ``edges`` are given, 18, 35, 45, 55, 65 and 75 fall in the younger band."""
+    return _right_closed(age, edges or [18, 35, 45, 55, 65, 75], labels or CLAIM_BAND_LABELS)
 
 
 def stat_band(age: Column) -> Column:

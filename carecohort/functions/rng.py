@@ -122,20 +122,23 @@ def poisson_fixed(u: Column, mean: float) -> Column:
 def poisson(u: Column, mean: Column) -> Column:
     """Poisson draw for a per-row mean (inverse CDF folded over k).
 
-    The fold runs to mean + 10 sqrt(mean) + 10 terms, beyond which the
-    remaining probability is negligible. Means must stay below about 700,
-    where exp(-mean) still has a normal double value.
+    The fold runs over ten standard deviations to both sides of the mean,
+    beyond which the remaining probability is negligible. Its first term
+    comes from Stirling's series, so that large means don't underflow.
     """
     lam = mean.cast("double")
     kmax = F.ceil(lam + F.lit(10.0) * F.sqrt(lam) + F.lit(10.0)).cast("int")
-    p0 = F.exp(-lam)
-    init = F.struct(F.lit(0).alias("k"), p0.alias("p"), p0.alias("c"))
+    kmin = F.greatest(F.floor(lam - F.lit(10.0) * F.sqrt(lam)), F.lit(0)).cast("int")
+    k = F.greatest(kmin, F.lit(1)).cast("double")
+    log_factorial = k * F.log(k) - k + F.log(F.lit(2 * math.pi) * k) / 2 + 1 / (12 * k) - 1 / (360 * k * k * k)
+    p0 = F.when(kmin > 0, F.exp(k * F.log(lam) - lam - log_factorial)).otherwise(F.exp(-lam))
+    init = F.struct(kmin.alias("k"), p0.alias("p"), p0.alias("c"))
 
     def step(acc, i):
         p = acc["p"] * lam / i
         return F.when(acc["c"] < u, F.struct(i.alias("k"), p.alias("p"), (acc["c"] + p).alias("c"))).otherwise(acc)
 
-    return F.aggregate(F.sequence(F.lit(1), kmax), init, step, lambda acc: acc["k"])
+    return F.aggregate(F.sequence(kmin + 1, kmax), init, step, lambda acc: acc["k"])
 
 
 def normal_quantile(p: float) -> float:

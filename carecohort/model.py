@@ -161,6 +161,8 @@ COST_CLASS_RANGES = {"high": (1.15, 1.30), "low": (0.80, 0.95), "normal": (0.95,
 # Claims: yearly rate per right-closed claim band, uplift per condition and cap.
 CLAIM_BAND_RATES = [("<=17", 3.5), ("18-34", 2.5), ("35-44", 3.5), ("45-54", 4.5),
                     ("55-64", 6.0), ("65-74", 8.0), ("75+", 9.5)]
+# Last age of each band but the oldest, when claims are drawn.
+CLAIM_RATE_LAST_AGES = [17, 34, 44, 54, 64, 74]
 CLAIM_UPLIFT_PER_CONDITION = 0.5
 CLAIM_RATE_CAP = 25.0
 CLAIM_YEARS = 1

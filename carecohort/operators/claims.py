@@ -14,10 +14,14 @@ from carecohort.operators.sampling import dense_ids
 KEY = "member_id"
 
 
-def claim_rate(enrolled: DataFrame, counts: DataFrame | None, uplift: bool = True, ref=M.REF_DATE) -> DataFrame:
-    """Yearly claim rate by right-closed claim band, plus 0.5 per condition (capped at 25) with uplift."""
+def claim_rate(enrolled: DataFrame, counts: DataFrame | None, uplift: bool = True, ref=M.REF_DATE,
+               edges: list[int] | None = None) -> DataFrame:
+    """Yearly claim rate by right-closed claim band, plus 0.5 per condition (capped at 25) with uplift.
+
+    ``edges`` are the last ages of the bands, if not those of the claim reports.
+    """
     base = by_group(F.col("claim_band"), dict(M.CLAIM_BAND_RATES))
-    out = enrolled.withColumn("claim_band", claim_band(age_years(F.col("dob"), ref)))
+    out = enrolled.withColumn("claim_band", claim_band(age_years(F.col("dob"), ref), edges=edges))
     if counts is not None:
         out = out.join(counts, KEY, "left").withColumn("n_conditions", F.coalesce(F.col("n_conditions"), F.lit(0)))
     else:
@@ -89,7 +93,7 @@ def generate_claims(members: DataFrame, enrollments: DataFrame, links: DataFrame
     """
     pairs = enrolled_members(members, enrollments)
     counts = condition_counts(pairs, links) if (uplift and links is not None) else None
-    exposed = exposure_window(claim_rate(pairs, counts, uplift, ref), ref)
+    exposed = exposure_window(claim_rate(pairs, counts, uplift, ref, M.CLAIM_RATE_LAST_AGES), ref)
     events = expand_events(exposed, KEY, "rate", seed)
     priced = claim_amounts(events, [KEY, "seq"], seed)
     numbered = dense_ids(priced.select(KEY, "seq", "claim_date", "amount", "insurance_id"),

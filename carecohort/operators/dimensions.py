@@ -61,7 +61,7 @@ def build_facilities(spark: SparkSession, n_members: int, state_weights: DataFra
     """max(50, floor(0.002 N)) facilities with population-weighted states, NPI, name and contact JSON."""
     n = facility_count(n_members)
     ids = spark.range(1, n + 1).select(F.col("id").alias("member_id"))
-    with_state = draw_state(ids, state_weights, "state", seed)
+    with_state = draw_state(ids, state_weights, "state", seed, "facility_state")
     key = "member_id"
     city = _pick(CITY_WORDS, uniform("facility_city", key, seed=seed))
     kind = _pick(M.FACILITY_TYPES, uniform("facility_kind", key, seed=seed))

@@ -36,9 +36,13 @@ def plan_position(df: DataFrame, n_plans_col: str | None = None, seed: int = M.D
     u = F.col("_u_position")
     positions = [1, 2, 3, 4, 5]
 
+    def cut(weights, n):
+        # A band that wants none of the first n plans takes any of them.
+        return weights[:n] if sum(weights[:n]) > 0 else [1.0] * n
+
     def choice(n):
-        prefs = {b: categorical(u, positions[:n], w[:n]) for b, w in M.PLAN_PREFERENCES.items()}
-        return by_group(F.col("band"), prefs, categorical(u, positions[:n], M.PLAN_PREFERENCE_DEFAULT[:n]))
+        prefs = {b: categorical(u, positions[:n], cut(w, n)) for b, w in M.PLAN_PREFERENCES.items()}
+        return by_group(F.col("band"), prefs, categorical(u, positions[:n], cut(M.PLAN_PREFERENCE_DEFAULT, n)))
 
     out = df.withColumn("band", band).withColumn("_u_position", uniform("plan_position", KEY, seed=seed))
     if n_plans_col is None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -43,8 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        # A single-machine session may use a scratch folder; a cluster must name shared storage.
-        if not spark.sparkContext.master.startswith("local"):
+        # Threads of one process may use a scratch folder; anything with executors must name shared storage.
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
         root = tempfile.mkdtemp(prefix="carecohort-")
         spark.conf.set("spark.checkpoint.dir", root)

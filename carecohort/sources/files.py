@@ -29,9 +29,9 @@ CSV_OPTIONS = {
 
 
 def _conform(df: DataFrame, name: str) -> DataFrame:
-    """Contract columns in contract order, typed; missing ones as typed NULLs."""
+    """Contract columns in contract order, typed; missing ones and values that don't convert become NULL."""
     have = set(df.columns)
-    return df.select(*[(F.col(c).cast(t) if c in have else F.lit(None).cast(t)).alias(c)
+    return df.select(*[(coerce(F.col(c), df.schema[c].dataType, t).cast(t) if c in have else F.lit(None).cast(t)).alias(c)
                        for c, t in TABLE_COLUMNS[name]])
 
 

@@ -6,6 +6,7 @@ with their Spark types. Readers, writers and checks all use these lists.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -74,11 +75,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | Non
         return None
 
 
-def read_tables(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
-    """Read the named tables that exist; absent ones are left out."""
+def read_tables(spark: SparkSession, data_dir: str, names=None, skip_damaged: bool = False) -> dict[str, DataFrame]:
+    """Read the named tables that exist; absent ones are left out, and damaged ones too with ``skip_damaged``."""
     out = {}
     for name in names or DATASET_TABLES:
-        df = read_table(spark, data_dir, name)
+        try:
+            df = read_table(spark, data_dir, name)
+        except PySparkException:  # the file is there, but its footer can't be read
+            if not skip_damaged:
+                raise
+            df = None
         if df is not None:
             out[name] = df
     return out

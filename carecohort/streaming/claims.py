@@ -16,6 +16,7 @@ like any other: there is no watermark and nothing is dropped for lateness.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,9 @@ def _read_prior(spark: SparkSession, path: str, batch_id: int, schema: str) -> D
     """Rows written by batches before ``batch_id`` (a replayed batch ignores its own earlier output)."""
     try:
         return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -91,7 +94,10 @@ def judge_claims(rows: DataFrame, members: DataFrame, ref=REF_DATE) -> DataFrame
 
 
 def stream_claims(spark: SparkSession, source_dir: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame of claim files landing in ``source_dir``."""
+    """A streaming DataFrame of claim files landing in ``source_dir``, which may be a pattern.
+
+    Given as a pattern, a single file and a folder of files read the same.
+    """
     reader = spark.readStream.schema(contract_schema("claims")).option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -168,7 +174,7 @@ def stream_validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the claims table read as a stream; one verdict per delivered row."""
     members = read_table(spark, data_dir, "members")
     out = work_dir(spark, "claims-stream")
-    validate_claim_stream(stream_claims(spark, data_dir, glob="claims.parquet"), members, out)
+    validate_claim_stream(stream_claims(spark, f"{data_dir}/[c]laims.parquet"), members, out)
     return spark.read.schema("claim_id long, accepted boolean, reason string, batch_id long") \
         .parquet(f"{out}/verdicts").drop("batch_id")
 
@@ -176,7 +182,7 @@ def stream_validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_claim_totals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running claim counts and totals per claim day and insurer over the claims stream."""
     out = work_dir(spark, "claim-totals-stream")
-    claim_totals_stream(stream_claims(spark, data_dir, glob="claims.parquet"), out)
+    claim_totals_stream(stream_claims(spark, f"{data_dir}/[c]laims.parquet"), out)
     return latest_totals(spark, out)
 
 
