@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +27,27 @@ class ByteContexts:
     otherwise pays an escape and asks the next shorter context; below the
     empty context all bytes are equally likely. As the statistics are frozen,
     the length of every code is worked out once, in bits.
+
+    Only the samples travel to the tasks; each process builds the tables from
+    them when it first needs them.
     """
 
     def __init__(self, samples: dict[str, list[bytes]], order: int = 3):
         self.languages = sorted(samples)
         self.order = order
+        self.samples = samples
+
+    @cached_property
+    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The context that a further earlier byte leads to, whether there is none, and bits by context, byte and language."""
+        order, samples = self.order, self.samples
         # Context 0 is the empty one; child[c, b] is context c with one earlier byte b, or c itself if never seen.
         texts = [np.frombuffer(b"\n" * order + b"\n".join(samples[lang]), dtype=np.uint8) for lang in self.languages]
         child, parents, level_of = [np.full(256, -1, dtype=np.int32)], [-1], [np.zeros(len(t) - order, dtype=np.int32) for t in texts]
         seen = [level_of]
         for depth in range(1, order + 1):
             keys = [level.astype(np.int64) * 256 + text[order - depth:len(text) - depth] for level, text in zip(seen[-1], texts)]
-            distinct = np.unique(np.concatenate(keys))
+            distinct = np.unique(np.concatenate([np.unique(key) for key in keys]))
             first = len(parents)
             for key in distinct.tolist():
                 child[key >> 8][key & 255] = len(parents)
@@ -46,21 +56,21 @@ class ByteContexts:
             seen.append([(first + np.searchsorted(distinct, k)).astype(np.int32) for k in keys])
         table = np.stack(child)
         own = np.arange(len(parents), dtype=np.int32)[:, None]
-        self.child = np.where(table < 0, own, table).astype(np.int32)
-        self.stop = table < 0
+        stop = table < 0
+        np.copyto(table, own, where=stop)
         bits = np.empty((len(parents), 256, len(self.languages)), dtype=np.float32)
         parent = np.array(parents)
         depth_starts = np.searchsorted([self._depth(parents, c) for c in range(len(parents))], np.arange(order + 2))
         for k, text in enumerate(texts):
-            counts = np.zeros((len(parents), 256))
+            counts = np.zeros((len(parents), 256), dtype=np.float32)
             for level in seen:
                 np.add.at(counts, (level[k], text[order:]), 1)
-            chance = np.full((1, 256), 1 / 256)
             for depth in range(order + 1):
-                rows = slice(depth_starts[depth], depth_starts[depth + 1])
-                shorter = chance if depth == 0 else np.exp2(-bits[parent[rows], :, k].astype(np.float64))
-                bits[rows, :, k] = -np.log2(_blend(counts[rows], shorter))
-        self.bits = bits
+                for at in range(depth_starts[depth], depth_starts[depth + 1], 1024):
+                    rows = slice(at, min(at + 1024, depth_starts[depth + 1]))
+                    shorter = np.exp2(-bits[parent[rows], :, k].astype(np.float64)) if depth else np.full((1, 256), 1 / 256)
+                    bits[rows, :, k] = -np.log2(_blend(counts[rows], shorter))
+        return table, stop, bits
 
     @staticmethod
     def _depth(parents: list[int], context: int) -> int:
@@ -71,6 +81,7 @@ class ByteContexts:
 
     def code_lengths(self, text: bytes) -> np.ndarray:
         """Bits that each language needs for the whole text."""
+        child, stop, bits = self.tables
         total = np.zeros(len(self.languages))
         padded = np.frombuffer(b"\n" * self.order + text, dtype=np.uint8)
         for at in range(self.order, len(padded), PIECE):
@@ -79,9 +90,9 @@ class ByteContexts:
             stopped = np.zeros(upto - at, dtype=bool)
             for depth in range(1, self.order + 1):
                 earlier = padded[at - depth:upto - depth]
-                stopped |= self.stop[context, earlier]
-                context = np.where(stopped, context, self.child[context, earlier])
-            total += self.bits[context, padded[at:upto]].sum(axis=0, dtype=np.float64)
+                stopped |= stop[context, earlier]
+                context = np.where(stopped, context, child[context, earlier])
+            total += bits[context, padded[at:upto]].sum(axis=0, dtype=np.float64)
         return total
 
 

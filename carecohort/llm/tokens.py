@@ -10,16 +10,19 @@ that finds them and the hash of the dictionary that reads them.
 from __future__ import annotations
 
 import hashlib
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from carecohort.llm.tables import text_bytes
 
@@ -31,57 +34,71 @@ BLOCK_BYTES = 1 << 20
 DICTIONARY_DOCS = 1000
 DICTIONARY_BYTES = 64 << 10
 
-# Word forms whose ids a task remembers.
-REMEMBERED = 400_000
+# Splits of a text whose ids a worker remembers.
+REMEMBERED = 1_000_000
 
-# Between two words, where no token of a byte-level vocabulary reaches across.
-WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
+# How a byte-level tokenizer splits a text before it merges bytes within each split.
+SPLITS = regex.compile(r""" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
-class WordwiseEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct word form only once.
+class _Remembered(dict):
+    """Ids of splits, worked out when first asked for."""
 
-    Such a tokenizer splits a text before every single space between words, so
-    the ids of a text are those of its words put together. Words that are not
-    remembered yet are encoded in one go.
-    """
+    def __init__(self, merge: Callable[[str], bytes]):
+        super().__init__()
+        self.merge = merge
+
+    def __missing__(self, split: str) -> bytes:
+        self[split] = ids = self.merge(split)
+        return ids
 
-    def __init__(self, tokenizer_json: str, end_id: int):
-        from tokenizers import Tokenizer
 
+class SplitEncoder:
+    """Encodes texts with a byte-level tokenizer, merging the bytes of each distinct split only once."""
+
+    def __init__(self, tokenizer_json: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.size = self.tokenizer.get_vocab_size()
+        self.model = self.tokenizer.model
+        self.packed = [number.to_bytes(4, "little") for number in range(self.size)]
+        # The tokenizer's model spells each byte as one printable character.
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {byte: spelled.pre_tokenize_str(chr(byte))[0][0] for byte in range(128)}
+        pairs = [(chr(code).encode(), spelled.pre_tokenize_str(chr(code))[0][0])
+                 for code in (*range(0x80, 0x800, 0x40), *range(0x80, 0xC0), *range(0x800, 0x10000, 0x800), *range(0x10000, 0x110000, 0x10000))
+                 if not 0xD800 <= code < 0xE000]
+        self.spelling.update({byte: letter for data, letters in pairs for byte, letter in zip(data, letters)})
+        # Texts with the strings of special tokens, which come before all splits, are left to the tokenizer.
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.end = np.array([end_id], dtype="<u4").tobytes()
-        self.known: dict[str, bytes] = {}
-        self.opens = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        for token, number in self.tokenizer.get_vocab().items():
-            self.opens[number] = token.startswith("Ġ")
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if w[:1] == " " and w.count(" ") == 1]
-        for at in range(0, len(plain), 5000):
-            some = plain[at:at + 5000]
-            ids = self._ids("".join(some))
-            starts = np.flatnonzero(self.opens[ids])
-            if len(starts) == len(some) and starts[0] == 0:
-                data, edges = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-                self.known.update((w, data[a:b]) for w, a, b in zip(some, edges, edges[1:]))
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self._ids(word).tobytes()
+        self.known = _Remembered(self._merge)
+
+    def _merge(self, split: str) -> bytes:
+        if split.isascii() and split.isprintable():  # only the space is spelled differently
+            spelled = split.replace(" ", self.spelling[32])
+        else:
+            spelled = split.encode().decode("latin-1").translate(self.spelling)
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(spelled)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
-        split = []
-        for text in texts:
-            first, *rest = WORD_GAP.split(text)
-            split.append([first, *[" " + word for word in rest]] if text else [])
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn(list({word for words in split for word in words if word not in self.known}))
-        return [b"".join([*[self.known[word] for word in words], self.end]) for words in split]
+        out = []
+        for text in texts:
+            if self.special and self.special.search(text):
+                ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            else:
+                ids = b"".join(map(self.known.__getitem__, SPLITS.findall(text)))
+            out.append(ids + self.end)
+        return out
+
+
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str, end_id: int) -> SplitEncoder:
+    """The encoder of this process; a worker keeps it, and what it remembers, from task to task."""
+    return SplitEncoder(tokenizer_json, end_id)
 
 
 def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
@@ -105,9 +122,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
     spark = docs.sparkSession
     context = spark.sparkContext
     rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    encoder = WordwiseEncoder(tokenizer_json, end_id)
-    width = 2 if max(len(encoder.opens) - 1, end_id) < 1 << 16 else 4
-    chosen = rows.orderBy(F.xxhash64(F.lit(9), "doc_id")).limit(DICTIONARY_DOCS).collect()
+    encoder = encoder_of(tokenizer_json, end_id)
+    width = 2 if max(encoder.size - 1, end_id) < 1 << 16 else 4
+    # Ids are chosen first, so that only the chosen texts move.
+    ids = rows.select("doc_id").distinct().orderBy(F.xxhash64(F.lit(9), "doc_id")).limit(DICTIONARY_DOCS)
+    chosen = rows.join(F.broadcast(ids), "doc_id").limit(2 * DICTIONARY_DOCS).collect()
     dictionary = train_dictionary([narrow(x, width) for x in encoder.encode([r["text"] for r in chosen])])
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, dictionary, width)], "dictionary string, data binary, id_bytes int").write.parquet(f"{path}/dictionary")
@@ -115,7 +134,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, data = shared.value
-        encoder = WordwiseEncoder(tokenizer, end_id)
+        encoder = encoder_of(tokenizer, end_id)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(data) if data else None)
         part, number = TaskContext.get().partitionId(), 0
         ids, counts, frames, size = [], [], [], 0
