@@ -6,6 +6,7 @@ with their Spark types. Readers, writers and checks all use these lists.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -81,7 +82,7 @@ def read_tables(spark: SparkSession, data_dir: str, names=None, skip_damaged: bo
     for name in names or DATASET_TABLES:
         try:
             df = read_table(spark, data_dir, name)
-        except PySparkException:  # the file is there, but its footer can't be read
+        except (PySparkException, Py4JJavaError):  # the file is there, but its footer can't be read
             if not skip_damaged:
                 raise
             df = None
