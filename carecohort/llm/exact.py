@@ -14,6 +14,9 @@ from carecohort.llm.tables import stored
 # so there are at most its inverse of such texts.
 HOT_SHARE = 1 / 1000
 
+# Splitters hold the start of a text and a hash of all of it, so that a sample of them stays small.
+SPLITTER_BYTES = 16
+
 # Parts into which the copies of such a text are dealt.
 HOT_PARTS = 64
 
@@ -42,8 +45,9 @@ def exact_duplicates(docs: DataFrame, normalize: Callable[[Column], Column] = la
     hot = F.broadcast(counts.filter(F.col("n") > max(1000, rows * HOT_SHARE)).select("hot"))
     dealt = (texts.join(hot, hashed == F.col("hot"), "left")
              .withColumn("part", F.when(F.col("hot").isNotNull(), F.pmod(F.xxhash64("doc_id"), F.lit(HOT_PARTS))).otherwise(F.lit(0)))
-             .repartitionByRange("content", "part"))
-    run = W.partitionBy("content", "part")
+             .withColumn("start", F.substring("content", 1, SPLITTER_BYTES)).withColumn("hash", hashed)
+             .repartitionByRange("start", "hash", "part"))
+    run = W.partitionBy("start", "hash", "content", "part")
     runs = stored(dealt.select(
         "doc_id", (F.col("hot").isNotNull()).alias("split"), "part", F.sha2("content", 256).alias("text_sha256"),
         best("doc_id").over(run).alias("run_keep"), F.count("*").over(run).alias("run_size")), "text-runs")
