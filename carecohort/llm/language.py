@@ -130,7 +130,7 @@ def identify_languages(docs: DataFrame, model: ByteContexts, with_rows: bool = F
         contexts = shared.value
         for batch in batches:
             langs, scores = [], []
-            for text, letters in zip(batch.column("bytes"), batch.column("letters").to_pylist()):
+            for text, letters in zip(batch.column("row").field("text") if with_rows else batch.column("bytes"), batch.column("letters").to_pylist()):
                 if not letters or not contexts.languages:
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
@@ -140,10 +140,11 @@ def identify_languages(docs: DataFrame, model: ByteContexts, with_rows: bool = F
                 langs.append(contexts.languages[best])
                 scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), *batch.columns[3:]],
-                ["doc_id", "lang_pred", "score", *batch.schema.names[3:]])
+                [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), *([batch.column("row")] if with_rows else [])],
+                ["doc_id", "lang_pred", "score", *(["row"] if with_rows else [])])
 
-    rows = docs.select("doc_id", text_bytes().alias("bytes"),
+    # A whole row holds the text already; it isn't sent twice.
+    rows = docs.select("doc_id", *([] if with_rows else [text_bytes().alias("bytes")]),
                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"),
                        *whole_row(docs, with_rows))
     return rows.mapInArrow(predict, result_schema(rows, "lang_pred string, score double"))
