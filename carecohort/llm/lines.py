@@ -88,7 +88,9 @@ def repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
             .filter(F.col("key") != F.xxhash64(F.lit(""))))
     first = keys.groupBy("key").agg(F.min("doc_id").alias("source"), F.count("*").alias("n")).filter("n > 1").drop("n")
     pairs = keys.join(first, "key").filter("doc_id <> source").select("doc_id", "source").distinct()
-    lines = pairs.join(hashed, "doc_id").join(hashed.select(F.col("doc_id").alias("source"), F.col("hashes").alias("source_hashes")), "source")
+    # Both tables grow with the corpus, so neither is broadcast while it happens to be small.
+    earlier_lines = hashed.select(F.col("doc_id").alias("source"), F.col("hashes").alias("source_hashes"))
+    lines = pairs.join(hashed.hint("merge"), "doc_id").join(earlier_lines.hint("merge"), "source")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +125,7 @@ def remove_repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
     found = stored(repeated_lines(docs, passage_words), "repeated-lines").select(
         F.col("doc_id").alias("cleaned_id"), F.col("lines").alias("removed_lines"), "sources")
     kept = F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("removed_lines", k))
-    return (docs.join(found, F.col("doc_id") == F.col("cleaned_id"), "left").drop("cleaned_id")
+    return (docs.join(found.hint("merge"), F.col("doc_id") == F.col("cleaned_id"), "left").drop("cleaned_id")
             .withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
             .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
             .withColumn("sources", F.coalesce("sources", F.array().cast(found.schema["sources"].dataType))))
