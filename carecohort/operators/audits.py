@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecohort.functions.dates import age_years
-from carecohort.operators.findings import finding, union_all
+from carecohort.operators.findings import finding, findings_of, union_all
 from carecohort.operators.prep import holders_of
 
 _STATE = r"\A[A-Z]{2}\z"
@@ -93,7 +93,7 @@ def check_constraints(tables: dict[str, DataFrame], check: str = "check_constrai
             continue
         df = tables[table]
         agg = df.agg(*[F.count_if(~F.coalesce(pred, F.lit(True))).alias(f"r{i}") for i, (_, pred) in enumerate(rules)])
-        frames += [finding(agg, check, table, subject, F.col(f"r{i}")) for i, (subject, _) in enumerate(rules)]
+        frames.append(findings_of(agg, check, table, {subject: F.col(f"r{i}") for i, (subject, _) in enumerate(rules)}))
     for table, subject, cols in UNIQUE_KEYS:
         if table not in tables:
             continue

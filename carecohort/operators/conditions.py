@@ -265,25 +265,30 @@ def apply_target_rate_rules(matches: DataFrame, rules: DataFrame, conditions: Da
 
 def append_followups(links: DataFrame, additions: DataFrame, rules: DataFrame, seed: int = M.DEFAULT_SEED,
                      ref=M.REF_DATE) -> DataFrame:
-    """Existing links (one row per pair, earliest date) plus each addition dated after its latest trigger.
+    """Existing links (one row per pair, earliest date) plus the new diagnoses of :func:`dated_followups`."""
+    existing = links.groupBy(KEY, "condition_id").agg(F.min("diagnostic_date").alias("diagnostic_date"))
+    return existing.unionByName(dated_followups(existing, additions, rules, seed, ref))
+
+
+def dated_followups(links: DataFrame, additions: DataFrame, rules: DataFrame, seed: int = M.DEFAULT_SEED,
+                    ref=M.REF_DATE) -> DataFrame:
+    """Each addition as a diagnosis dated after its latest trigger.
 
     date = min(ref, last_trigger_date + U{delay_min .. delay_max}); NULL delays mean 0..365.
     An addition for a pair that already exists, or a second addition for a
     pair, is dropped (the lowest rule_order wins).
     """
-    existing = (links.groupBy(KEY, "condition_id").agg(F.min("diagnostic_date").alias("diagnostic_date")))
     delays = bounded_broadcast(rules.select("rule_order", F.coalesce("delay_min_days", F.lit(0)).alias("dmin"),
                                       F.coalesce("delay_max_days", F.lit(365)).alias("dmax")))
     add = (additions.groupBy(KEY, "condition_id")
            .agg(F.min_by(F.struct("rule_order", "last_trigger_date"), F.col("rule_order")).alias("w"))
            .select(KEY, "condition_id", "w.rule_order", "w.last_trigger_date")
-           .join(existing.select(KEY, "condition_id"), [KEY, "condition_id"], "left_anti")
+           .join(links.select(KEY, "condition_id"), [KEY, "condition_id"], "left_anti")
            .join(delays, "rule_order", "inner"))
     delay = uniform_int(F.col("dmin"), F.greatest(F.col("dmin"), F.col("dmax")),
                         uniform("followup_delay", KEY, "condition_id", seed=seed))
-    dated = add.select(KEY, "condition_id",
-                       F.least(F.date_add(F.col("last_trigger_date"), delay.cast("int")), F.lit(ref)).alias("diagnostic_date"))
-    return existing.unionByName(dated)
+    return add.select(KEY, "condition_id",
+                      F.least(F.date_add(F.col("last_trigger_date"), delay.cast("int")), F.lit(ref)).alias("diagnostic_date"))
 
 
 def adjust_vitals(members: DataFrame, links: DataFrame, conditions: DataFrame, effects=None,

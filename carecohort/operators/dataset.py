@@ -81,6 +81,7 @@ def generate_dataset(spark: SparkSession, tables: dict[str, DataFrame], n_member
                      seed: int = M.DEFAULT_SEED, ref=M.REF_DATE, condition_uplift: bool = True) -> DataFrame:
     """Generate all eight tables for members 1..n_members, write them as Parquet under ``out_dir``,
     validate the written tables and return (table_name, rows) with a final validation verdict row.
+    Tables that are already there stop the job; none is overwritten.
     """
     insurers = D.build_insurers(tables["insurers"]).select("insurance_id", "insurance_name", "contact_info")
     plans = D.build_plans(insurers, seed)
@@ -89,7 +90,7 @@ def generate_dataset(spark: SparkSession, tables: dict[str, DataFrame], n_member
     written: dict[str, DataFrame] = {}
 
     def save(name: str, df: DataFrame) -> DataFrame:
-        df.select(*contract_columns(name)).write.mode("overwrite").parquet(table_path(out_dir, name))
+        df.select(*contract_columns(name)).write.parquet(table_path(out_dir, name))
         written[name] = spark.read.parquet(table_path(out_dir, name))
         return written[name]
 
@@ -111,7 +112,7 @@ def generate_dataset(spark: SparkSession, tables: dict[str, DataFrame], n_member
     claims = L.generate_claims(members, enrollments, written["member_conditions"], condition_uplift, seed, ref)
     save("claims", claims.withColumnRenamed("date", "claim_date"))
     findings = validate_dataset(written)
-    findings.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_findings.parquet")
+    findings.write.parquet(f"{out_dir.rstrip('/')}/_findings.parquet")
     counts = [spark.read.parquet(table_path(out_dir, n)).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(n).alias("table_name"), F.col("rows").cast("long"))
               for n in DATASET_TABLES]

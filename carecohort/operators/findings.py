@@ -53,6 +53,14 @@ def finding(agg_row: DataFrame, check: str, table: str | None, subject: str | No
     )
 
 
+def findings_of(agg_row: DataFrame, check: str, table: str, counts: dict[str, Column]) -> DataFrame:
+    """One finding per subject from the same one-row aggregate, so its table is read once."""
+    rows = [F.struct(F.lit(check).alias("check"), F.lit(table).alias("table_name"), F.lit(subject).alias("subject"),
+                     error_if_any(n).alias("severity"), n.cast("long").alias("n"), F.lit(None).cast("double").alias("observed"))
+            for subject, n in counts.items()]
+    return agg_row.select(F.inline(F.array(*rows)))
+
+
 def union_all(frames: list[DataFrame], spark: SparkSession | None = None, schema: T.StructType = FINDING_SCHEMA) -> DataFrame:
     """Union findings; an empty list gives an empty frame of the schema."""
     if not frames:

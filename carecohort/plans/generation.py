@@ -3,7 +3,9 @@
 Each job takes (spark, data_dir), reads the catalogs and the member keys it
 works on from the folder, and returns the contract columns of its result.
 Draws are keyed by member (or claim, enrollment, state) id and seed, so the
-results repeat exactly for the same input and seed.
+results repeat exactly for the same input and seed. Jobs that make or change
+whole tables write them into ``out_dir``, or a new folder below the checkpoint
+folder if none is given; they never replace a table that is already there.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from carecohort.operators import enrollment as E
 from carecohort.operators import population as P
 from carecohort.operators import prep
 from carecohort.operators.sampling import dense_ids, quota_sample, sample_rows
-from carecohort.sources.tables import read_table, read_tables
+from carecohort.session import cut_lineage, work_dir
+from carecohort.sources.files import save_table
+from carecohort.sources.tables import contract_columns, read_table, read_tables
 from carecohort.operators.joins import bounded_broadcast
 
 KEY = "member_id"
@@ -213,11 +217,18 @@ def coverage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.coverage_periods(_enrolled_keys(spark, data_dir)).select(KEY, "start_date", "end_date")
 
 
-def enroll_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def enroll_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The coverage of each member; writes it, the enrollments, and the members with their new ids."""
     t = read_tables(spark, data_dir, ["members", "plans", "state_weights"])
-    written, _ = E.enroll_members(t["members"], t["plans"], t["state_weights"])
-    return written.select(KEY, "insurance_id", "enrollment_id", "plan_id", "coverage_tier", "start_date",
-                          "end_date", "premium")
+    out = out_dir or work_dir(spark, "enrollment")
+    members = t["members"].dropDuplicates([KEY])
+    covered, enrollments = E.enroll_members(members, t["plans"], t["state_weights"])
+    covered = save_table(covered.select(KEY, "insurance_id", "enrollment_id", "plan_id", "coverage_tier", "start_date",
+                                        "end_date", "premium"), out, "coverage")
+    save_table(enrollments, out, "enrollments")
+    members = members.drop("insurance_id", "enrollment_id").join(covered.select(KEY, "insurance_id", "enrollment_id"), KEY)
+    save_table(members.select(*contract_columns("members")), out, "members")
+    return covered
 
 
 def risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,9 +263,12 @@ def diagnosis_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.diagnosis_dates(t["member_conditions"], t["members"])
 
 
-def calibrate_rate_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_rate_ratio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Diagnoses deleted and added per age group; writes the adjusted diagnoses."""
     t = read_tables(spark, data_dir, ["members", "member_conditions", "conditions"])
-    counts, _ = C.calibration_counts(t["members"], prep.distinct_rows(t["member_conditions"]), t["conditions"])
+    links = prep.distinct_rows(t["member_conditions"], *contract_columns("member_conditions"))
+    counts, adjusted = C.calibrate_rate_ratio(t["members"], links, t["conditions"])
+    save_table(adjusted, out_dir or work_dir(spark, "calibration"), "member_conditions")
     return counts
 
 
@@ -273,13 +287,19 @@ def apply_probability_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY, "condition_id", F.col("rule_order").cast("int"))
 
 
-def apply_target_rate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_target_rate_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Diagnoses added per target-rate rule; writes all diagnoses with these at the end."""
     t, matches = _matches(spark, data_dir)
-    return C.target_rate_counts(matches, t["comorbidity_rules"], t["conditions"])
+    rules, links = t["comorbidity_rules"], t["member_conditions"].select(*contract_columns("member_conditions"))
+    counts, additions = C.apply_target_rate_rules(cut_lineage(matches), rules, t["conditions"])
+    save_table(links.unionByName(C.dated_followups(links, additions, rules)), out_dir or work_dir(spark, "top-up"),
+               "member_conditions")
+    return counts
 
 
 def append_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     t, matches = _matches(spark, data_dir)
+    matches = cut_lineage(matches)
     rules, cond = t["comorbidity_rules"], t["conditions"]
     prob = C.apply_probability_rules(matches, rules, cond)
     _, rate = C.apply_target_rate_rules(matches, rules, cond)
@@ -442,18 +462,20 @@ def sample_members(spark: SparkSession, data_dir: str, n: int = M.STAT_SAMPLE_SI
     return sample_rows(read_table(spark, data_dir, "members").select(KEY), KEY, n)
 
 
-def generate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def generate_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New members for the ids of the member table; writes them and their diagnoses."""
     from carecohort.operators.dataset import generate_members as gen
     t = read_tables(spark, data_dir, ["members", "facilities", "state_weights", "conditions", "condition_weights",
                                       "risk_multipliers", "comorbidity_rules"])
     keys = t["members"].select(KEY).distinct()
-    members, _ = gen(keys, t)
-    return members
+    members, links = gen(keys, t)
+    out = out_dir or work_dir(spark, "members")
+    save_table(links, out, "member_conditions")
+    return save_table(members, out, "members")
 
 
 def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     from carecohort.operators.dataset import generate_dataset as gen
-    from carecohort.session import work_dir
     t = read_tables(spark, data_dir, ["insurers", "conditions", "state_weights", "condition_weights",
                                       "risk_multipliers", "comorbidity_rules"])
     n_members = read_table(spark, data_dir, "members").select(KEY).distinct().count()

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carecohort.operators import checks as C
+from carecohort.session import work_dir
+from carecohort.sources.files import save_table
 from carecohort.sources.tables import DATASET_TABLES, read_tables
 
 
@@ -72,8 +74,9 @@ def utilization_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.utilization_ratio(_tables(spark, data_dir, ["claims", "member_conditions"]))
 
 
-def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.validate_dataset(_tables(spark, data_dir))
+def validate_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All structural findings and the verdict, also written as table ``findings`` into ``out_dir`` or a new work folder."""
+    return save_table(C.validate_dataset(_tables(spark, data_dir)), out_dir or work_dir(spark, "validation"), "findings")
 
 
 def _f(check, table, subject, n, severity=None, observed="NULL"):

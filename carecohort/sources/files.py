@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from carecohort.sources.tables import DATASET_TABLES, TABLE_COLUMNS, contract_columns, contract_schema
+from carecohort.sources.tables import DATASET_TABLES, TABLE_COLUMNS, contract_columns, contract_schema, table_path
 
 # Texts that mean "no value" in delivered extracts.
 NULL_TOKENS = ["\\N", "NULL", "nan", "NaN", "None", ""]
@@ -51,11 +54,17 @@ def conform_report(tables: dict[str, DataFrame], spark: SparkSession, names=None
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, status string, ok_table boolean")
 
 
+def save_table(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write a table into a folder and return it as read from there; a table already there stops the job."""
+    df.write.parquet(table_path(out_dir, name))
+    return df.sparkSession.read.schema(df.schema).parquet(table_path(out_dir, name))
+
+
 def write_conformed(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Write each table with its contract columns in contract order (extras dropped)."""
+    """Write each table with its contract columns in contract order (extras dropped); existing tables stop the job."""
     for name, df in tables.items():
         if name in TABLE_COLUMNS:
-            _conform(df, name).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+            _conform(df, name).write.parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
 
 
 def coerce(col: Column, source: T.DataType, target: T.DataType) -> Column:
@@ -141,7 +150,7 @@ def write_csv(df: DataFrame, path: str, name: str) -> None:
     cols = [F.col(f.name).cast(T.StringType()).alias(f.name) if isinstance(f.dataType, T.DecimalType)
             else F.col(f.name) for f in out.schema.fields]
     opts = {k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}
-    out.select(*cols).write.mode("overwrite").options(**opts).csv(path)
+    out.select(*cols).write.options(**opts).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -153,27 +162,34 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.options(**opts).schema(contract_schema(name)).csv(path)
 
 
+def read_loaded(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
+    """The contents that the last finished load gave a table."""
+    path = f"{target_dir.rstrip('/')}/{name}"
+    rows = spark.read.schema(contract_schema(name).add("load", "long")).parquet(path)
+    last = spark.read.schema("load long").parquet(f"{path}/_loads").agg(F.max("load")).first()[0]
+    return rows.where(F.col("load") == last).drop("load")
+
+
 def reload_tables(tables: dict[str, DataFrame], target_dir: str, order=None) -> DataFrame:
     """Replace each target table in full, parents before children, then report row counts.
 
-    Each table is overwritten as a whole, so a rerun after a failure gives the
-    same final contents. A failure stops the load and names the table.
+    A load is written beside the earlier ones and then noted as finished, which
+    is what :func:`read_loaded` goes by. Readers thus never see half a table, a
+    rerun after a failure gives the same contents, and nothing is deleted. A
+    failure stops the load and names the table.
     """
     spark = next(iter(tables.values())).sparkSession
-    rows = []
+    frames, load = [], time.time_ns()
     for i, name in enumerate(order or DATASET_TABLES, start=1):
         if name not in tables:
             continue
         path = f"{target_dir.rstrip('/')}/{name}"
         try:
-            _conform(tables[name], name).write.mode("overwrite").parquet(path)
+            _conform(tables[name], name).write.parquet(f"{path}/load={load}")
+            spark.range(1).select(F.lit(load).alias("load")).write.mode("append").parquet(f"{path}/_loads")
         except Exception as exc:
             raise RuntimeError(f"reload failed at table {name}; earlier tables are replaced") from exc
-        rows.append((i, name, path))
-    frames = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(i).cast("int").alias("load_order"), F.lit(n).alias("table_name"),
-                      F.col("row_count").cast("long")) for i, n, p in rows]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        frames.append(read_loaded(spark, target_dir, name).agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(i).cast("int").alias("load_order"), F.lit(name).alias("table_name"),
+                              F.col("row_count").cast("long")))
+    return reduce(DataFrame.unionByName, frames)

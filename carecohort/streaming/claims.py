@@ -3,8 +3,9 @@
 Both jobs read Parquet files as they land in a folder and process each
 micro-batch with ``foreachBatch``. Exactly-once results come from two rules:
 
-* every write of batch ``b`` goes to folders named by ``b`` and overwrites
-  them, so a batch replayed after a failure rewrites the same files; and
+* every attempt at batch ``b`` writes to a folder of its own below the one of
+  ``b``, and :func:`read_batches` reads the last attempt at each batch, so a
+  batch replayed after a failure counts once and no file is ever deleted; and
 * the rows already seen are a table of row hashes written by earlier
   batches, partitioned by claim month, not state held in executor memory.
   Judging a batch reads only the months it touches, and the table grows
@@ -16,6 +17,8 @@ like any other: there is no watermark and nothing is dropped for lateness.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +44,22 @@ def _month(col: F.Column) -> F.Column:
     return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit("none"))
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Write one batch of a table beside any earlier attempt at the same batch."""
+    rows.write.partitionBy(*partitions).parquet(f"{path}/batch_id={batch_id}/attempt={time.time_ns()}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The last attempt at each batch of a table; ``schema`` includes ``batch_id``."""
+    rows = spark.read.schema(f"{schema}, attempt long").parquet(path)
+    last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(last, ["batch_id", "attempt"], "left_semi").select(*[c for c in rows.columns if c != "attempt"])
+
+
 def _read_prior(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """Rows written by batches before ``batch_id`` (a replayed batch ignores its own earlier output)."""
     try:
-        return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+        return read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -68,8 +83,7 @@ def new_copies(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
 
 
 def _write_seen(rows: DataFrame, seen_path: str, batch_id: int) -> None:
-    rows.where(~F.col("_seen")).select("h", "month").write.mode("overwrite").partitionBy("month") \
-        .parquet(f"{seen_path}/batch_id={batch_id}")
+    write_batch(rows.where(~F.col("_seen")).select("h", "month"), seen_path, batch_id, "month")
 
 
 def judge_claims(rows: DataFrame, members: DataFrame, ref=REF_DATE) -> DataFrame:
@@ -116,12 +130,10 @@ def validate_claim_stream(stream: DataFrame, members: DataFrame, out_dir: str, r
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = new_copies(batch, seen_path, batch_id).persist()
-        judged = judge_claims(rows, members, ref).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        target = f"batch_id={batch_id}"
-        judged.where("accepted").select(*CLAIM_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/clean/{target}")
-        judged.where("NOT accepted").select(*CLAIM_COLUMNS, "reason") \
-            .write.mode("overwrite").parquet(f"{out_dir}/quarantine/{target}")
-        judged.select("claim_id", "accepted", "reason").write.mode("overwrite").parquet(f"{out_dir}/verdicts/{target}")
+        judged = judge_claims(rows, members, ref)
+        write_batch(judged.where("accepted").select(*CLAIM_COLUMNS), f"{out_dir}/clean", batch_id)
+        write_batch(judged.where("NOT accepted").select(*CLAIM_COLUMNS, "reason"), f"{out_dir}/quarantine", batch_id)
+        write_batch(judged.select("claim_id", "accepted", "reason"), f"{out_dir}/verdicts", batch_id)
         _write_seen(rows, seen_path, batch_id)
         rows.unpersist()
 
@@ -135,7 +147,7 @@ def claim_totals_stream(stream: DataFrame, out_dir: str) -> None:
 
     Totals after batch ``b`` are written to ``totals/batch_id=b`` from the
     totals of the last earlier batch plus the batch's new distinct rows, so a
-    replayed batch recomputes the same folder and nothing is counted twice.
+    replayed batch gives the same totals and nothing is counted twice.
     """
     seen_path = f"{out_dir}/seen"
     totals_path = f"{out_dir}/totals"
@@ -153,7 +165,7 @@ def claim_totals_stream(stream: DataFrame, out_dir: str) -> None:
         merged = before.unionByName(fresh).groupBy("claim_date", "insurance_id").agg(
             F.sum("claim_count").cast("long").alias("claim_count"),
             F.sum("claim_total").cast("decimal(22,2)").alias("claim_total"))
-        merged.write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
+        write_batch(merged, totals_path, batch_id)
         _write_seen(rows, seen_path, batch_id)
         rows.unpersist()
 
@@ -165,7 +177,7 @@ def claim_totals_stream(stream: DataFrame, out_dir: str) -> None:
 def latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The totals table as of the last finished batch."""
     schema = "claim_date date, insurance_id long, claim_count long, claim_total decimal(22,2), batch_id long"
-    totals = spark.read.schema(schema).parquet(f"{out_dir}/totals")
+    totals = read_batches(spark, f"{out_dir}/totals", schema)
     last = totals.agg(F.max("batch_id")).first()[0]
     return totals.where(F.col("batch_id") == last).drop("batch_id")
 
@@ -175,8 +187,8 @@ def stream_validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     members = read_table(spark, data_dir, "members")
     out = work_dir(spark, "claims-stream")
     validate_claim_stream(stream_claims(spark, f"{data_dir}/[c]laims.parquet"), members, out)
-    return spark.read.schema("claim_id long, accepted boolean, reason string, batch_id long") \
-        .parquet(f"{out}/verdicts").drop("batch_id")
+    return read_batches(spark, f"{out}/verdicts", "claim_id long, accepted boolean, reason string, batch_id long") \
+        .drop("batch_id")
 
 
 def stream_claim_totals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
