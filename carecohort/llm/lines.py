@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,13 +68,72 @@ def patience_blocks(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     return sorted(blocks, key=lambda block: block[1])
 
 
+def longest_runs(a: list[int], b: list[int]) -> list[int]:
+    """Length of the longest run of lines that ends at each line of ``b`` and occurs anywhere in ``a``.
+
+    ``a`` becomes a suffix automaton, so the time grows with the number of
+    lines alone, however often they repeat.
+    """
+    size, link, step, last = [0], [-1], [{}], 0
+    for line in a:
+        new, state = len(size), last
+        size.append(size[last] + 1)
+        link.append(0)
+        step.append({})
+        while state >= 0 and line not in step[state]:
+            step[state][line] = new
+            state = link[state]
+        if state >= 0:
+            after = step[state][line]
+            if size[after] > size[state] + 1:
+                # Shorter runs that end here go on in more ways than the longer ones, so they get a state of their own.
+                long, after = after, len(size)
+                size.append(size[state] + 1)
+                link.append(link[long])
+                step.append(dict(step[long]))
+                while state >= 0 and step[state].get(line) == long:
+                    step[state][line] = after
+                    state = link[state]
+                link[long] = after
+            link[new] = after
+        last = new
+    out, state, length = [], 0, 0
+    for line in b:
+        while state and line not in step[state]:
+            state = link[state]
+            length = size[state]
+        if line in step[state]:
+            state, length = step[state][line], length + 1
+        out.append(length)
+    return out
+
+
+def shared_passages(a: list[int], b: list[int], words: list[int], passage_words: int) -> list[int]:
+    """Numbers of all lines of ``b`` in a run of at least ``passage_words`` words that ``a`` has too.
+
+    Patience diff finds the passages that are in the same order in both. If
+    other lines of ``b`` occur in ``a``, they may be passages that repeat or
+    moved, so every common run is looked at. ``words`` are those of ``b``.
+    """
+    found = {line for _, start, n in patience_blocks(a, b) if sum(words[start:start + n]) >= passage_words for line in range(start, start + n)}
+    known = set(a)
+    if any(line in known and k not in found for k, line in enumerate(b)):
+        upto = [0, *accumulate(words)]
+        covered = 0
+        for k, length in enumerate(longest_runs(a, b), 1):
+            if upto[k] - upto[k - length] >= passage_words:
+                found.update(range(max(covered, k - length), k))
+                covered = k
+    return sorted(found)
+
+
 def repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Lines of each document that belong to a passage of an earlier document.
 
     The earlier document of a line, and of two lines in a row, is the one with
     the smallest doc_id that has them. A document is aligned with every such
     earlier document, so a line shared by many documents costs one pair each
-    and none is left out. Aligned blocks of at least ``passage_words`` words
+    and none is left out. Common runs of at least ``passage_words`` words
     count. Returns ``doc_id``, ``lines`` (numbers from 0, ascending) and
     ``sources`` (the earlier documents), for documents with such lines.
     """
@@ -96,8 +156,7 @@ def repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
         for batch in batches:
             kept, found = [], []
             for k, (hashes, words, earlier) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("hashes", "words", "source_hashes")))):
-                out = [line for _, start, n in patience_blocks(earlier, hashes) if sum(words[start:start + n]) >= passage_words
-                       for line in range(start, start + n)]
+                out = shared_passages(earlier, hashes, words, passage_words)
                 if out:
                     kept.append(k)
                     found.append(out)

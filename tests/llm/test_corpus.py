@@ -17,7 +17,7 @@ from carecohort.llm.decontaminate import find_leaks
 from carecohort.llm.exact import exact_duplicates
 from carecohort.llm.language import identify_languages, train_languages
 from carecohort.llm.lattice import PieceLattice, score_texts
-from carecohort.llm.lines import patience_blocks, remove_repeated_lines
+from carecohort.llm.lines import patience_blocks, remove_repeated_lines, shared_passages
 from carecohort.llm.mixing import mix_sources, take_mix
 from carecohort.llm.near import components, find_near_duplicates
 from carecohort.llm.quality import score_quality, train_quality
@@ -210,6 +210,18 @@ def test_patience_blocks_are_common_runs():
     assert patience_blocks([], [1]) == [] and patience_blocks([1, 1], [1, 1]) == []
 
 
+def test_shared_passages_match_all_common_runs():
+    assert shared_passages([1, 2, 1, 2], [1, 2, 1, 2], [20] * 4, 30) == [0, 1, 2, 3]
+    assert shared_passages([1, 2, 3, 4], [3, 4, 9, 1, 2], [20] * 5, 30) == [0, 1, 3, 4]
+    rng = random.Random(8)
+    for _ in range(500):
+        a, b = ([rng.randrange(4) for _ in range(rng.randrange(12))] for _ in range(2))
+        words = [5 * line for line in b]
+        runs = {tuple(a[i:j]) for i in range(len(a)) for j in range(i + 1, len(a) + 1)}
+        expected = {k for i in range(len(b)) for j in range(i + 1, len(b) + 1) if tuple(b[i:j]) in runs and sum(words[i:j]) >= 20 for k in range(i, j)}
+        assert shared_passages(a, b, words, 20) == sorted(expected)
+
+
 def test_repeated_passage_stays_in_its_first_document(docs, empty, texts):
     rows = {r["doc_id"]: r for r in remove_repeated_lines(docs).collect()}
     shared = [k for k, t in enumerate(texts) if t and t.count("\n") == 5]
