@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from carecohort.llm.tables import stored
 # Shortest passage that is removed, in words.
 PASSAGE_WORDS = 30
 
+_BASE = 0x9E3779B97F4A7C13
+
 
 def patience_blocks(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     """Common blocks (start in ``a``, start in ``b``, length) of two line sequences, by patience diff.
@@ -127,25 +130,50 @@ def shared_passages(a: list[int], b: list[int], words: list[int], passage_words:
     return sorted(found)
 
 
+def passage_keys(batch: pa.RecordBatch, passage_words: int) -> pa.RecordBatch:
+    """``doc_id`` and ``key`` of the shortest runs with ``passage_words`` words that start or end at each line of a document.
+
+    Any longer passage is made up of such runs, so documents that share one
+    share the keys of all its lines. Equal runs have equal keys.
+    """
+    edge = batch.column("hashes").offsets.to_numpy().astype(np.int64)
+    lines, words = (batch.column(c).flatten().to_numpy() for c in ("hashes", "words"))
+    edge = edge - edge[0]
+    doc = np.repeat(np.arange(batch.num_rows), np.diff(edge))
+    upto = np.concatenate(([0], np.cumsum(words, dtype=np.int64)))
+    at = np.arange(len(lines))
+    start = np.concatenate((at, np.searchsorted(upto, upto[1:] - passage_words, side="right") - 1))
+    end = np.concatenate((np.searchsorted(upto, upto[:-1] + passage_words), at + 1))
+    doc = np.concatenate((doc, doc))
+    inside = (start >= edge[doc]) & (end <= edge[doc + 1])
+    start, end, doc = start[inside], end[inside], doc[inside]
+    # A polynomial in _BASE over the lines; dividing by the power at its start makes it the same at every place.
+    power, inverse = (np.cumprod(np.full(len(lines) + 1, base, dtype=np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(lines.view(np.uint64) * power[:-1], dtype=np.uint64)))
+    key = (total[end] - total[start]) * inverse[start]
+    order = np.lexsort((key, doc))
+    doc, key = doc[order], key[order]
+    new = np.ones(len(key), dtype=bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])
+    return pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(doc[new])), pa.array(key[new].view(np.int64))], ["doc_id", "key"])
+
+
 def repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Lines of each document that belong to a passage of an earlier document.
 
-    The earlier document of a line, and of two lines in a row, is the one with
-    the smallest doc_id that has them. A document is aligned with every such
-    earlier document, so a line shared by many documents costs one pair each
-    and none is left out. Common runs of at least ``passage_words`` words
-    count. Returns ``doc_id``, ``lines`` (numbers from 0, ascending) and
+    A passage is a run of lines with at least ``passage_words`` words. The
+    earlier document of each shortest passage is the one with the smallest
+    doc_id that has it. A document is aligned with every such earlier
+    document, so a passage shared by many documents costs one pair each and
+    none is left out. Returns ``doc_id``, ``lines`` (numbers from 0, ascending) and
     ``sources`` (the earlier documents), for documents with such lines.
     """
     text = docs.select("doc_id", F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1).alias("lines")).filter("doc_id is not null")
     hashed = stored(text.select("doc_id", F.transform("lines", lambda line: F.xxhash64(F.trim(line))).alias("hashes"),
                                 F.transform("lines", lambda line: word_count(line).cast("int")).alias("words"))
                     .groupBy("doc_id").agg(F.first(F.struct("hashes", "words")).alias("of")).select("doc_id", "of.hashes", "of.words"), "lines")
-    doubles = F.when(F.size("hashes") > 1, F.transform(F.sequence(F.lit(1), F.size("hashes") - 1),
-                                                       lambda k: F.xxhash64(F.element_at("hashes", k), F.element_at("hashes", k + 1)))).otherwise(F.array())
-    long_enough = F.aggregate("words", F.lit(0), lambda total, n: total + n) >= passage_words
-    keys = (hashed.filter(long_enough).select("doc_id", F.explode(F.array_distinct(F.concat("hashes", doubles))).alias("key"))
-            .filter(F.col("key") != F.xxhash64(F.lit(""))))
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    keys = hashed.mapInArrow(lambda batches: (passage_keys(batch, passage_words) for batch in batches), f"doc_id {doc_id}, key long")
     first = keys.groupBy("key").agg(F.min("doc_id").alias("source"), F.count("*").alias("n")).filter("n > 1").drop("n")
     pairs = keys.join(first, "key").filter("doc_id <> source").select("doc_id", "source").distinct()
     # Both tables grow with the corpus, so neither is broadcast while it happens to be small.
@@ -164,7 +192,6 @@ def repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
                 [batch.column("doc_id").take(pa.array(kept, pa.int64())), batch.column("source").take(pa.array(kept, pa.int64())),
                  pa.array(found, pa.list_(pa.int32()))], ["doc_id", "source", "lines"])
 
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
     return (lines.mapInArrow(align, f"doc_id {doc_id}, source {doc_id}, lines array<int>").groupBy("doc_id")
             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines"),
                  F.array_sort(F.collect_set("source")).alias("sources")))

@@ -232,6 +232,15 @@ def test_repeated_passage_stays_in_its_first_document(docs, empty, texts):
     assert rows[texts.index(None)]["text"] is None and len(rows) == len(texts) and remove_repeated_lines(empty).count() == 0
 
 
+def test_passage_of_lines_known_from_many_documents_is_removed(spark):
+    lines = [" ".join([w] * 10) for w in WORDS[:4]]
+    # Each line and each two lines in a row are first in a document that lacks the passage.
+    rows = [(k, "\n".join(lines[k:k + 2])) for k in range(3)] + [(3, "\n".join(["first", *lines])), (4, "\n".join([*lines, "last"]))]
+    found = {r["doc_id"]: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[k]["text"] for k in range(4)] == [text for _, text in rows[:4]]
+    assert (found[4]["text"], found[4]["removed_lines"], found[4]["sources"]) == ("last", [0, 1, 2, 3], [3])
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, tmp_path, texts):
     spark.createDataFrame([(1, texts[1][30:200])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = docs
