@@ -17,6 +17,12 @@ UNDETERMINED = "und"
 # Bytes whose contexts are looked up at once.
 PIECE = 1 << 16
 
+# Lengths of the stretches, in bytes, for which bounds of the code length are learned.
+STRETCHES = [1 << k for k in range(10)]
+
+# Stretches of each length that are measured in one text, and texts that a bound needs.
+PER_TEXT, FEWEST = 8, 20
+
 
 class ByteContexts:
     """Frozen prediction by partial matching over bytes, for several languages at once.
@@ -30,12 +36,16 @@ class ByteContexts:
 
     Only the samples travel to the tasks; each process builds the tables from
     them when it first needs them.
+
+    ``bounds`` has for each language the most bits per byte that its texts
+    take, by the lengths in ``STRETCHES``; languages without any are unbounded.
     """
 
-    def __init__(self, samples: dict[str, list[bytes]], order: int = 3):
+    def __init__(self, samples: dict[str, list[bytes]], order: int = 3, bounds: dict[str, list[float]] | None = None):
         self.languages = sorted(samples)
         self.order = order
         self.samples = samples
+        self.bounds = bounds or {}
 
     @cached_property
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,6 +105,11 @@ class ByteContexts:
             total += bits[context, padded[at:upto]].sum(axis=0, dtype=np.float64)
         return total
 
+    def fits(self, language: str, size: int, bits: float) -> bool:
+        """Whether a text of ``size`` bytes that takes ``bits`` may be in the language."""
+        bounds = self.bounds.get(language)
+        return bounds is None or bits <= size * bounds[min(size.bit_length(), len(bounds)) - 1]
+
 
 def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Chances of all bytes in some contexts, from their counts and the next shorter contexts' chances.
@@ -110,41 +125,76 @@ def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(seen, (1 - escape) * counts / np.maximum(total, 1), escape * unseen / np.maximum(rest, 1e-300)).clip(1e-12)
 
 
-def train_languages(docs: DataFrame, per_language: int = 300, order: int = 3) -> ByteContexts:
-    """Learn the languages named in ``docs.lang`` from at most ``per_language`` whole texts of each."""
-    return ByteContexts(labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language), order)
+def train_languages(docs: DataFrame, per_language: int = 300, order: int = 3, held_out: int = 0) -> ByteContexts:
+    """Learn the languages named in ``docs.lang`` from at most ``per_language`` whole texts of each.
+
+    With ``held_out``, up to so many more texts of each language set the
+    bounds beyond which a text is in none of them. Where a language has too
+    few texts for both, they are shared out in proportion.
+    """
+    texts = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language + held_out)
+    apart = {lang: len(some) * held_out // (per_language + held_out) for lang, some in texts.items()}
+    samples = {lang: some[apart[lang]:] for lang, some in texts.items()}
+    return ByteContexts(samples, order, code_bounds(ByteContexts(samples, order), {lang: some[:apart[lang]] for lang, some in texts.items()}))
+
+
+def code_bounds(model: ByteContexts, held_out: dict[str, list[bytes]]) -> dict[str, list[float]]:
+    """The most bits per byte that any stretch of a held-out text takes, by language and length of the stretch.
+
+    Short stretches vary more than whole texts, so texts are held against
+    stretches that are no longer than they are. Languages with fewer than
+    ``FEWEST`` held-out texts get no bounds.
+    """
+    bounds = {}
+    for lang, texts in held_out.items():
+        if len(texts) < FEWEST:
+            continue
+        bounds[lang] = []
+        for size in STRETCHES:
+            starts = [(text, at) for text in texts if len(text) >= size
+                      for at in np.unique(np.linspace(0, len(text) - size, PER_TEXT, dtype=np.int64)).tolist()]
+            if len({id(text) for text, _ in starts}) < FEWEST:
+                break
+            bounds[lang].append(max(float(model.code_lengths(text[at:at + size]).min()) / size for text, at in starts))
+    return bounds
 
 
 def identify_languages(docs: DataFrame, model: ByteContexts, with_rows: bool = False) -> DataFrame:
     """The most likely language of every whole text.
 
-    Returns one row per row of ``docs``: ``doc_id``, ``lang_pred`` and
+    Returns one row per row of ``docs``: ``doc_id``, ``lang_pred``,
     ``score``, the chance of that language if all are equally common
-    beforehand. Texts that are NULL, empty or without any letter are ``und``
-    with score 0, as are all if the model knows no language. On a tie the
-    first language by name wins. ``with_rows`` adds the whole input row as ``row``.
+    beforehand, and ``fits``, whether the text's code is as short as the
+    language's bounds ask. Texts that are NULL, empty or without any letter
+    are ``und`` with score 0 and don't fit. If the model knows no language,
+    all are ``und``, but those with letters fit, as nothing speaks against
+    them. On a tie the first language by name wins. ``with_rows`` adds the whole input row as ``row``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts = shared.value
         for batch in batches:
-            langs, scores = [], []
+            langs, scores, fits = [], [], []
             for text, letters in zip(batch.column("row").field("text") if with_rows else batch.column("bytes"), batch.column("letters").to_pylist()):
                 if not letters or not contexts.languages:
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
+                    fits.append(letters)
                     continue
-                bits = contexts.code_lengths(text.as_buffer())
+                content = text.as_buffer()
+                bits = contexts.code_lengths(content)
                 best = int(bits.argmin())
                 langs.append(contexts.languages[best])
                 scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
+                fits.append(contexts.fits(langs[-1], content.size, float(bits[best])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), *([batch.column("row")] if with_rows else [])],
-                ["doc_id", "lang_pred", "score", *(["row"] if with_rows else [])])
+                [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.bool_()),
+                 *([batch.column("row")] if with_rows else [])],
+                ["doc_id", "lang_pred", "score", "fits", *(["row"] if with_rows else [])])
 
     # A whole row holds the text already; it isn't sent twice.
     rows = docs.select("doc_id", *([] if with_rows else [text_bytes().alias("bytes")]),
                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"),
                        *whole_row(docs, with_rows))
-    return rows.mapInArrow(predict, result_schema(rows, "lang_pred string, score double"))
+    return rows.mapInArrow(predict, result_schema(rows, "lang_pred string, score double, fits boolean"))

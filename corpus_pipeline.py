@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecohort.llm.decontaminate import find_leaks
-from carecohort.llm.language import UNDETERMINED, identify_languages, train_languages
+from carecohort.llm.language import identify_languages, train_languages
 from carecohort.llm.mixing import mix_sources, take_mix
 from carecohort.llm.near import find_near_duplicates
 from carecohort.llm.queries import TOKENIZER
@@ -25,9 +25,8 @@ from carecohort.sources.tables import table_path
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, as they have no letters."""
-    found = identify_languages(docs, train_languages(docs), with_rows=True)
-    return found.filter(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    """Drop documents without letters, and those that read like none of the corpus's languages."""
+    return identify_languages(docs, train_languages(docs, held_out=300), with_rows=True).filter("fits").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -241,6 +241,17 @@ def test_passage_of_lines_known_from_many_documents_is_removed(spark):
     assert (found[4]["text"], found[4]["removed_lines"], found[4]["sources"]) == ("last", [0, 1, 2, 3], [3])
 
 
+def test_language_stage_drops_texts_that_read_like_no_learned_language(spark):
+    rng = random.Random(6)
+    clean = [sentence(rng, 40) for _ in range(200)]
+    # Made-up junk: a hex dump, random letters and a sentence in a language that no document is marked with.
+    junk = [rng.randbytes(200).hex(), "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(400)), "Все люди рождаются свободными и равными. " * 5]
+    docs = spark.createDataFrame([(k, text, "en" if k < 150 else None) for k, text in enumerate([*clean, *junk, "12 !"])], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_languages(spark, docs, "").collect()} == set(range(200))
+    unmarked = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in corpus_pipeline.keep_languages(spark, unmarked, "").collect()} == set(range(203))
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, tmp_path, texts):
     spark.createDataFrame([(1, texts[1][30:200])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = docs
