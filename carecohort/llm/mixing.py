@@ -130,7 +130,13 @@ def _with_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
 
 
 def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents of a mix, each as many times as it takes them."""
-    copies = mix.filter("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.col("copies").alias("mixed_copies")).distinct()
-    joined = docs.join(copies, F.col("doc_id") == F.col("mixed_id"))
+    """The documents of a mix, each as many times as it takes them.
+
+    Rows that share a doc_id, or have none, are told apart by their source and
+    by whether they have words, on which the number of copies depends.
+    """
+    copies = mix.filter("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source"), (F.col("size") > 0).alias("mixed_words"),
+                                             F.col("copies").alias("mixed_copies")).distinct()
+    has_words = F.coalesce(docs["text"].rlike(WORD), F.lit(False))
+    joined = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("mixed_id")) & docs["source"].eqNullSafe(F.col("mixed_source")) & (has_words == F.col("mixed_words")))
     return joined.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), "mixed_copies"))).select(*[docs[c] for c in docs.columns])

@@ -18,7 +18,7 @@ from carecohort.llm.language import identify_languages, train_languages
 from carecohort.llm.mixing import mix_sources, take_mix
 from carecohort.llm.near import find_near_duplicates
 from carecohort.llm.queries import TOKENIZER
-from carecohort.llm.tables import stored
+from carecohort.llm.tables import stored, whole_row
 from carecohort.llm.tokens import read_tokens, write_tokens
 from carecohort.session import work_dir
 from carecohort.sources.tables import table_path
@@ -30,8 +30,14 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return docs.join(find_near_duplicates(docs).filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates, whether or not doc_id tells the rows apart."""
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return docs.join(find_near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    # Numbers in the order of doc_id, so that the first document of a group stays here too.
+    numbered = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+                      .select(F.monotonically_increasing_id().alias("doc_id"), *whole_row(docs, True)), "numbered")
+    kept = find_near_duplicates(numbered.select("doc_id", "row.text")).filter("kept").select("doc_id")
+    return numbered.join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -252,6 +252,20 @@ def test_language_stage_drops_texts_that_read_like_no_learned_language(spark):
     assert {r["doc_id"] for r in corpus_pipeline.keep_languages(spark, unmarked, "").collect()} == set(range(203))
 
 
+def test_rows_with_equal_or_no_ids_are_documents_of_their_own(spark):
+    rng = random.Random(7)
+    a, b, c, d = (sentence(rng, 40) for _ in range(4))
+    docs = spark.createDataFrame([(1, a, "x"), (1, a, "x"), (1, b, "y"), (None, c, "x"), (None, d, "y"), (2, c, "x"), (3, "", "x")], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(1, a), (1, b), (0, d), (2, c), (3, "")])
+    mix = mix_sources(docs, weights=(3, 1), share=1.5)
+    taken = Counter((r["doc_id"], r["source"], r["text"] != "") for r in take_mix(docs, mix).collect())
+    expected: Counter = Counter()
+    for r in mix.collect():
+        expected[r["doc_id"], r["source"], r["size"] > 0] += r["copies"]
+    assert taken == +expected and any(doc_id is None for doc_id, _, _ in taken)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, tmp_path, texts):
     spark.createDataFrame([(1, texts[1][30:200])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = docs
