@@ -36,9 +36,6 @@ ROWS = 20_000
 # Rows of a word table that a task takes together, so that each length has many words.
 TOGETHER = 200_000
 
-# Pieces longer than this are left out.
-LONGEST = 16
-
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SYMBOL = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -55,8 +52,9 @@ class PieceLattice:
     def __init__(self, pieces: list[bytes]):
         whole = set(pieces)
         # With all single bytes, every word has a segmentation.
-        pieces = [p for p in pieces if 0 < len(p) <= LONGEST] + [b for b in (bytes([k]) for k in range(256)) if b not in whole]
+        pieces = [p for p in pieces if p] + [b for b in (bytes([k]) for k in range(256)) if b not in whole]
         self.pieces = pieces
+        self.lengths = {len(p) for p in pieces}
         key = np.array([self._hash(p) for p in pieces], dtype=np.uint64)
         self.order = np.argsort(key)
         self.key = key[self.order]
@@ -95,10 +93,13 @@ class PieceLattice:
     def _edges(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """All pieces in words of one length, by their start: (start, end, words that have one there, piece numbers)."""
         n, length = words.shape
+        longest = max(self.lengths)
         for start in range(length):
             value = np.zeros(n, dtype=np.uint64)
-            for end in range(start + 1, min(length, start + LONGEST) + 1):
+            for end in range(start + 1, min(length, start + longest) + 1):
                 value = value * _STEP + _SYMBOL[words[:, end - 1]]
+                if end - start not in self.lengths:
+                    continue
                 pieces = self.find(value)
                 rows = np.flatnonzero(pieces >= 0)
                 if len(rows):

@@ -167,12 +167,13 @@ def test_tokens_come_back_as_the_tokenizer_makes_them(spark, docs, empty, texts,
 
 
 def test_lattice_sums_over_all_segmentations():
-    lattice = PieceLattice([b"ab", b"a", b"abc", b" a", b"c"])
+    lattice = PieceLattice([b"ab", b"a", b"abc", b" a", b"c", b" responsibilities"])
+    assert b" responsibilities" in lattice.pieces
 
     def total(word: bytes) -> float:
         return 1.0 if not word else sum(np.exp(lattice.score[k]) * total(word[len(p):]) for k, p in enumerate(lattice.pieces) if word.startswith(p))
 
-    for word in (b" abcab", b"aaaa", "é".encode()):
+    for word in (b" abcab", b"aaaa", "é".encode(), b" responsibilities"):
         assert lattice.log_chances([word])[0] == pytest.approx(np.log(total(word)))
 
 
