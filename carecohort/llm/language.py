@@ -125,14 +125,16 @@ def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(seen, (1 - escape) * counts / np.maximum(total, 1), escape * unseen / np.maximum(rest, 1e-300)).clip(1e-12)
 
 
-def train_languages(docs: DataFrame, per_language: int = 300, order: int = 3, held_out: int = 0) -> ByteContexts:
+def train_languages(docs: DataFrame, per_language: int = 300, order: int = 3, held_out: int = 0,
+                    max_languages: int = 200) -> ByteContexts:
     """Learn the languages named in ``docs.lang`` from at most ``per_language`` whole texts of each.
 
     With ``held_out``, up to so many more texts of each language set the
     bounds beyond which a text is in none of them. Where a language has too
-    few texts for both, they are shared out in proportion.
+    few texts for both, they are shared out in proportion. The tables grow with
+    the number of languages; more than ``max_languages`` raise a ValueError.
     """
-    texts = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language + held_out)
+    texts = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language + held_out, max_languages)
     apart = {lang: len(some) * held_out // (per_language + held_out) for lang, some in texts.items()}
     samples = {lang: some[apart[lang]:] for lang, some in texts.items()}
     return ByteContexts(samples, order, code_bounds(ByteContexts(samples, order), {lang: some[:apart[lang]] for lang, some in texts.items()}))

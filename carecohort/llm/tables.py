@@ -45,14 +45,17 @@ def result_schema(rows: DataFrame, columns: str) -> StructType:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_labels: int = 200) -> dict[object, list[bytes]]:
-    """At most ``per_label`` whole, not empty texts for each of the most frequent labels.
+    """At most ``per_label`` whole, not empty texts for each label.
 
     ``labels`` has the columns ``doc_id`` and ``label``. Documents are chosen
     by a hash of their id before any text is read, so only the chosen texts
-    reach the caller.
+    reach the caller. More than ``max_labels`` labels are an error, as what is
+    learned from them must fit in memory.
     """
     known = labels.filter("label is not null and doc_id is not null")
-    counts = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels).collect()
+    counts = known.groupBy("label").count().limit(max_labels + 1).collect()
+    if len(counts) > max_labels:
+        raise ValueError(f"more than {max_labels} different labels to learn")
     share = F.lit(0.0)
     for row in counts:
         share = F.when(F.col("label") == row["label"], F.lit(1.5 * per_label / row["count"])).otherwise(share)

@@ -242,6 +242,13 @@ def test_passage_of_lines_known_from_many_documents_is_removed(spark):
     assert (found[4]["text"], found[4]["removed_lines"], found[4]["sources"]) == ("last", [0, 1, 2, 3], [3])
 
 
+def test_every_language_is_learned_or_refused(spark):
+    docs = spark.range(12).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.concat(F.lit("l"), F.col("id") % 6).alias("lang"))
+    assert train_languages(docs, max_languages=6).languages == [f"l{k}" for k in range(6)]
+    with pytest.raises(ValueError, match="more than 5"):
+        train_languages(docs, max_languages=5)
+
+
 def test_language_stage_drops_texts_that_read_like_no_learned_language(spark):
     rng = random.Random(6)
     clean = [sentence(rng, 40) for _ in range(200)]
