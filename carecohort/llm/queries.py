@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecohort.llm.decontaminate import find_leaks
+from carecohort.llm.divergence import source_divergence
 from carecohort.llm.exact import exact_duplicates
 from carecohort.llm.language import identify_languages, train_languages
 from carecohort.llm.lattice import score_texts
@@ -105,3 +106,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of lines that an earlier document has, and where these were."""
     return remove_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines", "sources")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which words."""
+    return source_divergence(_table(spark, data_dir, "documents"))
