@@ -26,7 +26,7 @@ GATHERED = 1 << 20
 PARTS = 10**9
 
 # Cells (sources x terms) of one shard of the comparison.
-CELLS = 1 << 21
+CELLS = 1 << 18
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 30, smoothing: int = 5, top_terms: int = 50) -> DataFrame:
