@@ -11,6 +11,7 @@ independent. Keys must be non-NULL.
 from __future__ import annotations
 
 import math
+import secrets
 from statistics import NormalDist
 
 from pyspark.sql import Column
@@ -57,6 +58,11 @@ def clip(x: Column, lo, hi) -> Column:
     return F.when(x.isNull(), F.lit(None)).otherwise(F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))
 
 
+def fresh_seed() -> int:
+    """A seed for a run that need not repeat another; callers report it, so that the run itself can be repeated."""
+    return secrets.randbits(62)
+
+
 def round_half_up(x: Column, digits: int = 0) -> Column:
     """Round half away from zero for positive values, as floor(x * 10^d + 0.5)."""
     scale = 10.0 ** digits

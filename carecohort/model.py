@@ -2,12 +2,14 @@
 
 Every value here is a published parameter of the synthetic population: the
 generators draw from them and the statistical checks compare against them.
-They are plain data so that a caller can pass a changed copy to any operator.
+``PopulationModel`` gathers those that draws use; a caller passes a changed
+copy, such as ``replace(DEFAULT_MODEL, coverage_rate=0.8)``, to any operator.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass, field
 
 # Reference ("as of") date of the population.
 REF_DATE = _dt.date(2024, 1, 1)
@@ -202,3 +204,60 @@ LIFESTYLE_PAIR_TARGETS = [
 PREVALENCE_CONDITIONS = ["Hypertension", "Type 2 Diabetes", "COPD", "Depression",
                          "Chronic Kidney Disease", "Breast Cancer"]
 STAT_SAMPLE_SIZE = 200000
+
+
+def _own(setting):
+    """A field that holds ``setting`` unless a model changes it."""
+    return field(default_factory=lambda: setting)
+
+
+@dataclass(frozen=True)
+class PopulationModel:
+    """Settings of every draw; each field is described at the constant of the same name.
+
+    Rates per age group are in the order of ``AGE_GROUPS``, whose ages and
+    labels are fixed; only their shares can differ.
+    """
+
+    age_groups: list = _own(AGE_GROUPS)
+    sex_shares: list = _own(SEX_SHARES)
+    body_by_sex: dict = _own(BODY_BY_SEX)
+    height_bounds: tuple = _own(HEIGHT_BOUNDS)
+    weight_bounds: tuple = _own(WEIGHT_BOUNDS)
+    heart_rate: dict = _own(HEART_RATE)
+    blood_pressure: dict = _own(BLOOD_PRESSURE)
+    blood_oxygen: dict = _own(BLOOD_OXYGEN)
+    smoker_rates: list = _own(SMOKER_RATES)
+    drinker_rates: list = _own(DRINKER_RATES)
+    employment_rates: list = _own(EMPLOYMENT_RATES)
+    housing_insecurity_rate: float = HOUSING_INSECURITY_RATE
+    smoker_overall: float = SMOKER_OVERALL
+    drinker_overall: float = DRINKER_OVERALL
+    exercise: dict = _own(EXERCISE)
+    sleep: dict = _own(SLEEP)
+    lifestyle_order: list = _own(LIFESTYLE_ORDER)
+    lifestyle_correlation: list = _own(LIFESTYLE_CORRELATION)
+    null_rates: dict = _own(NULL_RATES)
+    facility_rate: float = FACILITY_RATE
+    condition_count_means: list = _own(CONDITION_COUNT_MEANS)
+    diabetes_obesity_ratio: float = DIABETES_OBESITY_RATIO
+    vital_effects: list = _own(VITAL_EFFECTS)
+    vital_bounds: dict = _own(VITAL_BOUNDS)
+    coverage_rate: float = COVERAGE_RATE
+    open_enrollment_rate: float = OPEN_ENROLLMENT_RATE
+    enrollment_years: int = ENROLLMENT_YEARS
+    coverage_tiers: list = _own(COVERAGE_TIERS)
+    plan_preferences: dict = _own(PLAN_PREFERENCES)
+    plan_preference_default: list = _own(PLAN_PREFERENCE_DEFAULT)
+    high_cost_states: list = _own(HIGH_COST_STATES)
+    low_cost_states: list = _own(LOW_COST_STATES)
+    cost_class_ranges: dict = _own(COST_CLASS_RANGES)
+    claim_band_rates: list = _own(CLAIM_BAND_RATES)
+    claim_uplift_per_condition: float = CLAIM_UPLIFT_PER_CONDITION
+    claim_rate_cap: float = CLAIM_RATE_CAP
+    claim_types: list = _own(CLAIM_TYPES)
+    claim_amount_bounds: tuple = _own(CLAIM_AMOUNT_BOUNDS)
+    claim_age_factors: tuple = _own(CLAIM_AGE_FACTORS)
+
+
+DEFAULT_MODEL = PopulationModel()

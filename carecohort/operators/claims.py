@@ -15,18 +15,18 @@ KEY = "member_id"
 
 
 def claim_rate(enrolled: DataFrame, counts: DataFrame | None, uplift: bool = True, ref=M.REF_DATE,
-               edges: list[int] | None = None) -> DataFrame:
+               edges: list[int] | None = None, model: M.PopulationModel = M.DEFAULT_MODEL) -> DataFrame:
     """Yearly claim rate by right-closed claim band, plus 0.5 per condition (capped at 25) with uplift.
 
     ``edges`` are the last ages of the bands, if not those of the claim reports.
     """
-    base = by_group(F.col("claim_band"), dict(M.CLAIM_BAND_RATES))
+    base = by_group(F.col("claim_band"), dict(model.claim_band_rates))
     out = enrolled.withColumn("claim_band", claim_band(age_years(F.col("dob"), ref), edges=edges))
     if counts is not None:
         out = out.join(counts, KEY, "left").withColumn("n_conditions", F.coalesce(F.col("n_conditions"), F.lit(0)))
     else:
         out = out.withColumn("n_conditions", F.lit(0).cast("long"))
-    rate = (F.least(F.lit(M.CLAIM_RATE_CAP), base + F.lit(M.CLAIM_UPLIFT_PER_CONDITION) * F.col("n_conditions"))
+    rate = (F.least(F.lit(model.claim_rate_cap), base + F.lit(model.claim_uplift_per_condition) * F.col("n_conditions"))
             if uplift else base)
     return out.withColumn("rate", rate.cast("double"))
 
@@ -49,12 +49,13 @@ def expand_events(exposed: DataFrame, key: str = KEY, rate_col: str = "rate", se
             .drop("_n", "_pos", "_off"))
 
 
-def claim_amounts(events: DataFrame, keys: list[str], seed: int = M.DEFAULT_SEED, age_col: str | None = None) -> DataFrame:
+def claim_amounts(events: DataFrame, keys: list[str], seed: int = M.DEFAULT_SEED, age_col: str | None = None,
+                  model: M.PopulationModel = M.DEFAULT_MODEL) -> DataFrame:
     """Claim type from the mixture, then a clipped log-normal amount in cents (the type is not kept).
 
     With ``age_col`` the amount is scaled x0.7 under 18 and x1.4 from 65 before clipping.
     """
-    types = M.CLAIM_TYPES
+    types = model.claim_types
     t = categorical(F.col("_u_type"), list(range(len(types))), [x[1] for x in types])
     z = std_normal("claim_amount", *keys, seed=seed)
     mu = by_group(F.col("_type"), {i: x[2] for i, x in enumerate(types)})
@@ -63,20 +64,21 @@ def claim_amounts(events: DataFrame, keys: list[str], seed: int = M.DEFAULT_SEED
     hi = by_group(F.col("_type"), {i: x[5] for i, x in enumerate(types)})
     raw = F.exp(mu + sigma * z)
     if age_col:
-        young, old = M.CLAIM_AGE_FACTORS
+        young, old = model.claim_age_factors
         raw = raw * F.when(F.col(age_col) < 18, F.lit(young)).when(F.col(age_col) >= 65, F.lit(old)).otherwise(F.lit(1.0))
     amount = F.floor(F.least(F.greatest(raw, lo), hi) * F.lit(100.0) + F.lit(0.5)) / F.lit(100.0)
     return events.withColumn("_u_type", uniform("claim_type", *keys, seed=seed)).withColumn("_type", t) \
         .withColumn("amount", amount.cast("decimal(12,2)")).drop("_type", "_u_type")
 
 
-def scale_amounts_by_age(claims: DataFrame, members: DataFrame, bounds=M.CLAIM_AMOUNT_BOUNDS) -> DataFrame:
+def scale_amounts_by_age(claims: DataFrame, members: DataFrame, bounds: tuple[float, float] | None = None,
+                         model: M.PopulationModel = M.DEFAULT_MODEL) -> DataFrame:
     """Scale existing amounts by the member's age at the claim date, then clip to the default bounds."""
-    young, old = M.CLAIM_AGE_FACTORS
+    young, old = model.claim_age_factors
     dob = members.select(KEY, "dob").dropDuplicates([KEY])
     age = F.floor(F.datediff(F.col("claim_date"), F.col("dob")) / F.lit(365.0)).cast("int")
     factor = F.when(F.col("age") < 18, F.lit(young)).when(F.col("age") >= 65, F.lit(old)).otherwise(F.lit(1.0))
-    scaled = clip(F.col("amount").cast("double") * F.col("factor"), bounds[0], bounds[1])
+    scaled = clip(F.col("amount").cast("double") * F.col("factor"), *(bounds or model.claim_amount_bounds))
     return (claims.select("claim_id", KEY, "amount", "claim_date").distinct()
             .join(dob, KEY, "inner")
             .withColumn("age", age).withColumn("factor", factor)
@@ -85,7 +87,8 @@ def scale_amounts_by_age(claims: DataFrame, members: DataFrame, bounds=M.CLAIM_A
 
 
 def generate_claims(members: DataFrame, enrollments: DataFrame, links: DataFrame | None = None,
-                    uplift: bool = False, seed: int = M.DEFAULT_SEED, ref=M.REF_DATE) -> DataFrame:
+                    uplift: bool = False, seed: int = M.DEFAULT_SEED, ref=M.REF_DATE,
+                    model: M.PopulationModel = M.DEFAULT_MODEL) -> DataFrame:
     """Claims for enrolled members over their exposure in the year before ``ref``.
 
     claim_id runs 1..n in (member_id, date, event) order. The insurer is the
@@ -93,9 +96,9 @@ def generate_claims(members: DataFrame, enrollments: DataFrame, links: DataFrame
     """
     pairs = enrolled_members(members, enrollments)
     counts = condition_counts(pairs, links) if (uplift and links is not None) else None
-    exposed = exposure_window(claim_rate(pairs, counts, uplift, ref, M.CLAIM_RATE_LAST_AGES), ref)
+    exposed = exposure_window(claim_rate(pairs, counts, uplift, ref, M.CLAIM_RATE_LAST_AGES, model), ref)
     events = expand_events(exposed, KEY, "rate", seed)
-    priced = claim_amounts(events, [KEY, "seq"], seed)
+    priced = claim_amounts(events, [KEY, "seq"], seed, model=model)
     numbered = dense_ids(priced.select(KEY, "seq", "claim_date", "amount", "insurance_id"),
                          [KEY, "claim_date", "seq"], "claim_id")
     return numbered.select("claim_id", KEY, "amount", F.col("claim_date").alias("date"), "insurance_id")

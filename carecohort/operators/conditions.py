@@ -84,7 +84,8 @@ def risk_weights(conditions: DataFrame, condition_weights: DataFrame, risk_multi
 
 
 def assign_conditions(members: DataFrame, conditions: DataFrame, condition_weights: DataFrame,
-                      risk_multipliers: DataFrame, seed: int = M.DEFAULT_SEED, ref=M.REF_DATE) -> DataFrame:
+                      risk_multipliers: DataFrame, seed: int = M.DEFAULT_SEED, ref=M.REF_DATE,
+                      model: M.PopulationModel = M.DEFAULT_MODEL) -> DataFrame:
     """(member_id, condition_id): a Poisson count of distinct conditions drawn by the member's weights.
 
     The 96 weight vectors (6 bands x 16 profiles) are packed into arrays and
@@ -93,7 +94,7 @@ def assign_conditions(members: DataFrame, conditions: DataFrame, condition_weigh
     prof = risk_profile(members)
     age = age_years(F.col("dob"), ref)
     prof = (prof.withColumn("age_group", age_group(age)).withColumn("age_band", condition_band(age)))
-    prof = condition_count(prof, seed)
+    prof = condition_count(prof, seed, model=model)
     vectors = (risk_weights(conditions, condition_weights, risk_multipliers)
                .groupBy("age_band", "profile")
                .agg(F.collect_list(F.struct(F.col("condition_id").alias("id"), F.col("weight"))).alias("items")))
@@ -101,6 +102,19 @@ def assign_conditions(members: DataFrame, conditions: DataFrame, condition_weigh
     return weighted_sample_k(joined, KEY, "k", "items", "condition_id", "condition_pick", seed).select(KEY, "condition_id")
 
 
+def hold_conditions(members: DataFrame, prevalence: DataFrame, seed: int = M.DEFAULT_SEED, ref=M.REF_DATE) -> DataFrame:
+    """(member_id, condition_id): each condition held at the rate of the member's age group, independently of others.
+
+    ``prevalence`` has the columns ``condition_id``, ``age_group`` and ``prevalence``.
+    """
+    rates = (prevalence.groupBy("age_group")
+             .agg(F.collect_list(F.struct("condition_id", "prevalence")).alias("rates")))
+    grouped = members.select(KEY, age_group(age_years(F.col("dob"), ref)).alias("age_group"))
+    held = F.filter("rates", lambda r: uniform("condition_held", KEY, r["condition_id"], seed=seed) < r["prevalence"])
+    return (grouped.join(bounded_broadcast(rates, at_most=len(M.AGE_GROUPS) + 1), "age_group")
+            .select(KEY, F.explode(held).alias("held")).select(KEY, "held.condition_id"))
+
+
 def diagnosis_dates(links: DataFrame, members: DataFrame, seed: int = M.DEFAULT_SEED, ref=M.REF_DATE,
                     cap_dates: bool = True) -> DataFrame:
     """Date each (member, condition) at dob + U{365 .. max(365, days alive - 1)}, capped at ref."""
@@ -114,7 +128,7 @@ def diagnosis_dates(links: DataFrame, members: DataFrame, seed: int = M.DEFAULT_
 
 
 def calibration_counts(members: DataFrame, links: DataFrame, conditions: DataFrame, item: str = "Type 2 Diabetes",
-                       ratio: float = M.DIABETES_OBESITY_RATIO, ref=M.REF_DATE) -> tuple[DataFrame, DataFrame]:
+                       ratio: float | None = None, ref=M.REF_DATE, model: M.PopulationModel = M.DEFAULT_MODEL) -> tuple[DataFrame, DataFrame]:
     """Per age group: exposed (obese) and unexposed members, holders, and rows to delete and add.
 
     keep = min(c0, floor(N0 / m)); deleted = c0 - keep (unexposed holders only);
@@ -133,8 +147,8 @@ def calibration_counts(members: DataFrame, links: DataFrame, conditions: DataFra
         F.count_if(F.col("obese")).alias("n1"), F.count_if(~F.col("obese")).alias("n0"),
         F.count_if(F.col("obese") & F.col("holds")).alias("c1"), F.count_if(~F.col("obese") & F.col("holds")).alias("c0"))
     skip = (F.col("n1") == 0) | (F.col("n0") == 0)
-    keep = F.least(F.col("c0"), F.floor(F.col("n0") / F.lit(ratio)))
-    need = F.least(F.col("n1"), F.ceil(keep * F.lit(ratio) * F.col("n1") / F.col("n0")))
+    keep = F.least(F.col("c0"), F.floor(F.col("n0") / F.lit(ratio or model.diabetes_obesity_ratio)))
+    need = F.least(F.col("n1"), F.ceil(keep * F.lit(ratio or model.diabetes_obesity_ratio) * F.col("n1") / F.col("n0")))
     counts = agg.select(
         "age_group", *[F.col(c).cast("long") for c in ("n1", "n0", "c1", "c0")],
         F.when(skip, F.lit(0)).otherwise(F.col("c0") - keep).cast("long").alias("deleted"),
@@ -143,15 +157,15 @@ def calibration_counts(members: DataFrame, links: DataFrame, conditions: DataFra
 
 
 def calibrate_rate_ratio(members: DataFrame, links: DataFrame, conditions: DataFrame, item: str = "Type 2 Diabetes",
-                         ratio: float = M.DIABETES_OBESITY_RATIO, seed: int = M.DEFAULT_SEED,
-                         ref=M.REF_DATE) -> tuple[DataFrame, DataFrame]:
+                         ratio: float | None = None, seed: int = M.DEFAULT_SEED,
+                         ref=M.REF_DATE, model: M.PopulationModel = M.DEFAULT_MODEL) -> tuple[DataFrame, DataFrame]:
     """Delete and add item diagnoses per age group until the exposed/unexposed rate ratio reaches ``ratio``.
 
     Returns (counts, adjusted links). The members deleted and added are exact
     quotas chosen uniformly per group (see quota_sample); added rows are dated
     like any diagnosis.
     """
-    counts, m = calibration_counts(members, links, conditions, item, ratio, ref)
+    counts, m = calibration_counts(members, links, conditions, item, ratio, ref, model)
     # One row per age group (the model's groups, plus NULL for a missing birth date).
     quotas = bounded_broadcast(counts.select("age_group", "deleted", "added"), at_most=len(M.AGE_GROUPS) + 1)
     item_id = condition_id_of(conditions, item)
@@ -292,13 +306,13 @@ def dated_followups(links: DataFrame, additions: DataFrame, rules: DataFrame, se
 
 
 def adjust_vitals(members: DataFrame, links: DataFrame, conditions: DataFrame, effects=None,
-                  seed: int = M.DEFAULT_SEED) -> DataFrame:
+                  seed: int = M.DEFAULT_SEED, model: M.PopulationModel = M.DEFAULT_MODEL) -> DataFrame:
     """Shift vitals by one normal effect per held condition, then clip and truncate.
 
     Members without an effect keep their values untouched. NULL or malformed
     pressure counts as 120/80 before the shift.
     """
-    eff = effects or M.VITAL_EFFECTS
+    eff = effects or model.vital_effects
     spark = members.sparkSession
     table = spark.createDataFrame([(v, match_form_py(c), float(mu), float(sd)) for v, c, mu, sd in eff],
                                   "vital string, match_form string, mu double, sd double")
@@ -313,7 +327,7 @@ def adjust_vitals(members: DataFrame, links: DataFrame, conditions: DataFrame, e
     d0 = F.coalesce(diastolic_of(F.col("blood_pressure")), F.lit(80))
 
     def shifted(base, v):
-        lo, hi = M.VITAL_BOUNDS[v]
+        lo, hi = model.vital_bounds[v]
         return F.floor(clip(base.cast("double") + F.col(f"d_{v}"), lo, hi)).cast("int")
 
     bp_changed = F.col("d_systolic").isNotNull() | F.col("d_diastolic").isNotNull()

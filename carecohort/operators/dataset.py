@@ -37,48 +37,59 @@ def assign_facility(members: DataFrame, facilities: DataFrame, rate: float = M.F
     return out.join(numbered, "_fidx", "left").drop("_fidx")
 
 
-def generate_members(keys: DataFrame, tables: dict[str, DataFrame], seed: int = M.DEFAULT_SEED,
-                     ref=M.REF_DATE) -> tuple[DataFrame, DataFrame]:
+def generate_members(keys: DataFrame, tables: dict[str, DataFrame], seed: int = M.DEFAULT_SEED, ref=M.REF_DATE,
+                     model: M.PopulationModel = M.DEFAULT_MODEL) -> tuple[DataFrame, DataFrame]:
     """Members (contract columns, insurer and enrollment still NULL) and their diagnoses for the given keys.
 
     Order: demographics, body, vitals, lifestyle, conditions (weighted draw,
     dates, calibration, comorbidity rules, vital effects), facility, missing values.
+    If ``tables`` has a table ``prevalence``, conditions are drawn at its rates
+    alone: these hold what risks and rules have led to.
     """
     spark = keys.sparkSession
     checkpoint_root(spark)
-    m = P.demographics(keys.select(KEY), tables["state_weights"], seed, ref)
-    m = P.body_measures(m, seed)
-    m = P.heart_rate(m, seed, ref)
-    m = P.blood_pressure(m, seed, ref).drop("systolic", "diastolic")
-    m = P.blood_oxygen(m, seed)
-    m = P.lifestyle_correlated(m, seed, ref)
+    m = P.demographics(keys.select(KEY), tables["state_weights"], seed, ref, model)
+    m = P.body_measures(m, seed, model)
+    m = P.heart_rate(m, seed, ref, model)
+    m = P.blood_pressure(m, seed, ref, model).drop("systolic", "diastolic")
+    m = P.blood_oxygen(m, seed, model=model)
+    m = P.lifestyle(m, seed, ref, model)
     base = cut_lineage(m.drop("age_group"))
-
     cond = tables["conditions"]
-    links = C.assign_conditions(base, cond, tables["condition_weights"], tables["risk_multipliers"], seed, ref)
-    # Drawn links feed calibration several times (counts, pools, kept rows), so they are cut first.
-    links = cut_lineage(C.diagnosis_dates(links, base, seed, ref))
-    _, links = C.calibrate_rate_ratio(base, links, cond, seed=seed, ref=ref)
-    links = cut_lineage(links)
-    rules = tables["comorbidity_rules"]
-    matches = C.match_rules(base, links, rules, cond, ref)
-    prob = C.apply_probability_rules(matches, rules, cond, seed)
-    _, rate = C.apply_target_rate_rules(matches, rules, cond, seed)
-    links = cut_lineage(C.append_followups(links, prob.unionByName(rate), rules, seed, ref))
+    if "prevalence" in tables:
+        links = cut_lineage(C.diagnosis_dates(C.hold_conditions(base, tables["prevalence"], seed, ref), base, seed, ref))
+    else:
+        links = _conditions_by_risk(base, tables, seed, ref, model)
 
-    vitals = C.adjust_vitals(base, links, cond, seed=seed)
+    vitals = C.adjust_vitals(base, links, cond, seed=seed, model=model)
     m = base.drop("blood_pressure", "heart_rate", "blood_oxygen").join(vitals, KEY, "inner")
     if "facilities" in tables:
-        m = assign_facility(m, tables["facilities"], seed=seed)
+        m = assign_facility(m, tables["facilities"], model.facility_rate, seed)
     else:
         m = m.withColumn("facility_id", F.lit(None).cast("long"))
-    m = P.inject_nulls(m, seed=seed)
+    m = P.inject_nulls(m, model.null_rates, seed)
     m = (m.withColumn("insurance_id", F.lit(None).cast("long")).withColumn("enrollment_id", F.lit(None).cast("long")))
     return m.select(*contract_columns("members")), links
 
 
+def _conditions_by_risk(members: DataFrame, tables: dict[str, DataFrame], seed: int, ref, model: M.PopulationModel) -> DataFrame:
+    """Diagnoses drawn by age and risk profile, calibrated, and followed up by the comorbidity rules."""
+    cond, rules = tables["conditions"], tables["comorbidity_rules"]
+    links = C.assign_conditions(members, cond, tables["condition_weights"], tables["risk_multipliers"], seed, ref, model)
+    # Drawn links feed calibration several times (counts, pools, kept rows), so they are cut first.
+    links = cut_lineage(C.diagnosis_dates(links, members, seed, ref))
+    _, links = C.calibrate_rate_ratio(members, links, cond, seed=seed, ref=ref, model=model)
+    links = cut_lineage(links)
+    # Both kinds of rules and their counts read the matches.
+    matches = cut_lineage(C.match_rules(members, links, rules, cond, ref))
+    prob = C.apply_probability_rules(matches, rules, cond, seed)
+    _, rate = C.apply_target_rate_rules(matches, rules, cond, seed)
+    return cut_lineage(C.append_followups(links, prob.unionByName(rate), rules, seed, ref))
+
+
 def generate_dataset(spark: SparkSession, tables: dict[str, DataFrame], n_members: int, out_dir: str,
-                     seed: int = M.DEFAULT_SEED, ref=M.REF_DATE, condition_uplift: bool = True) -> DataFrame:
+                     seed: int = M.DEFAULT_SEED, ref=M.REF_DATE, condition_uplift: bool = True,
+                     model: M.PopulationModel = M.DEFAULT_MODEL) -> DataFrame:
     """Generate all eight tables for members 1..n_members, write them as Parquet under ``out_dir``,
     validate the written tables and return (table_name, rows) with a final validation verdict row.
     Tables that are already there stop the job; none is overwritten.
@@ -100,16 +111,16 @@ def generate_dataset(spark: SparkSession, tables: dict[str, DataFrame], n_member
     conditions = save("conditions", conditions)
     keys = spark.range(1, n_members + 1).withColumnRenamed("id", KEY)
     gen_tables = dict(tables, facilities=facilities, conditions=conditions)
-    members, links = generate_members(keys, gen_tables, seed, ref)
+    members, links = generate_members(keys, gen_tables, seed, ref, model)
     save("member_conditions", links)
     members = cut_lineage(members)
-    enrolled, enrollments = E.enroll_members(members, plans, tables["state_weights"], seed, ref)
+    enrolled, enrollments = E.enroll_members(members, plans, tables["state_weights"], seed, ref, model)
     enrollments = save("enrollments", enrollments)
     ids = enrolled.select(KEY, F.col("insurance_id").alias("_ins"), F.col("enrollment_id").alias("_enr"))
     members = (members.join(ids, KEY, "left")
                .withColumn("insurance_id", F.col("_ins")).withColumn("enrollment_id", F.col("_enr")))
     members = save("members", members)
-    claims = L.generate_claims(members, enrollments, written["member_conditions"], condition_uplift, seed, ref)
+    claims = L.generate_claims(members, enrollments, written["member_conditions"], condition_uplift, seed, ref, model)
     save("claims", claims.withColumnRenamed("date", "claim_date"))
     findings = validate_dataset(written)
     findings.write.parquet(f"{out_dir.rstrip('/')}/_findings.parquet")

@@ -54,9 +54,12 @@ def conform_report(tables: dict[str, DataFrame], spark: SparkSession, names=None
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, status string, ok_table boolean")
 
 
-def save_table(df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Write a table into a folder and return it as read from there; a table already there stops the job."""
-    df.write.parquet(table_path(out_dir, name))
+def save_table(df: DataFrame, out_dir: str, name: str, by: list[str] | None = None) -> DataFrame:
+    """Write a table into a folder and return it as read from there; a table already there stops the job.
+
+    Rows with different values of the columns ``by`` go to folders of their own.
+    """
+    df.write.partitionBy(*by or []).parquet(table_path(out_dir, name))
     return df.sparkSession.read.schema(df.schema).parquet(table_path(out_dir, name))
 
 
