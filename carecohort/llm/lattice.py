@@ -4,14 +4,13 @@ Each piece has a chance. A text's chance is the sum over all its
 segmentations of the product of their pieces' chances, ended by an end mark.
 As no piece of a byte-level vocabulary reaches across a space between two
 words, that sum is the product of the words' own sums, so each distinct word
-is worked out once. Words that the learned texts use are pieces of their own
-beside the vocabulary's, with their counts as chances; the share of words used
-only once estimates how often a text needs the smaller pieces instead.
+is worked out once, whether or not the learned texts use it.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +29,10 @@ FREQUENT = 400_000
 # Words of a text table that are counted at once in a task.
 COUNTED = 2_000_000
 
-# Words of equal length that are segmented at once.
-ROWS = 20_000
+# Bytes of words that are segmented at once.
+SEGMENTED = 1 << 19
 
-# Rows of a word table that a task takes together, so that each length has many words.
+# Rows of a word table that a task takes together, so that few steps serve many words.
 TOGETHER = 200_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -90,55 +89,81 @@ class PieceLattice:
             out[rows[same]] = self.order[here[same]]
         return out
 
-    def _edges(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """All pieces in words of one length, by their start: (start, end, words that have one there, piece numbers)."""
-        n, length = words.shape
-        longest = max(self.lengths)
-        for start in range(length):
-            value = np.zeros(n, dtype=np.uint64)
-            for end in range(start + 1, min(length, start + longest) + 1):
-                value = value * _STEP + _SYMBOL[words[:, end - 1]]
-                if end - start not in self.lengths:
-                    continue
+    def _edges(self, text: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces inside words that stand one after the other: their first bytes, lengths and numbers.
+
+        ``rest`` has the bytes from each byte to the end of its word.
+        """
+        at, value, found = np.arange(len(text)), np.zeros(len(text), dtype=np.uint64), []
+        for length in range(1, min(max(self.lengths), int(rest.max())) + 1):
+            inside = rest[at] >= length
+            at, value = at[inside], value[inside]
+            value = value * _STEP + _SYMBOL[text[at + length - 1]]
+            if length in self.lengths:
                 pieces = self.find(value)
-                rows = np.flatnonzero(pieces >= 0)
-                if len(rows):
-                    yield start, end, rows, pieces[rows]
+                here = np.flatnonzero(pieces >= 0)
+                found.append((at[here], np.full(len(here), length), pieces[here]))
+        return tuple(np.concatenate(column) for column in zip(*found))
 
     def log_chances(self, words: list[bytes], weights: np.ndarray | None = None, used: np.ndarray | None = None) -> np.ndarray:
         """Natural log of each word's sum over all segmentations, by forward recursion.
 
         With ``weights``, adds the expected uses of each piece to ``used``.
+        The time grows with the bytes, however long a word is.
         """
         out = np.empty(len(words))
         sizes = np.array([len(w) for w in words], dtype=np.int64)
         order = np.argsort(sizes, kind="stable")
+        upto = np.cumsum(sizes[order])
         at = 0
         while at < len(order):
-            length = sizes[order[at]]
-            upto = min(int(np.searchsorted(sizes[order], length, side="right")), at + max(1, min(ROWS, 2_000_000 // max(1, int(length)))))
-            some = order[at:upto]
-            table = np.frombuffer(b"".join([words[k] for k in some]), dtype=np.uint8).reshape(len(some), length)
-            forward = np.full((length + 1, len(some)), -np.inf)
-            forward[0] = 0
-            edges = []
-            for start, end, rows, pieces in self._edges(table):
-                forward[end, rows] = np.logaddexp(forward[end, rows], forward[start, rows] + self.score[pieces])
-                if used is not None:
-                    edges.append((start, end, rows, pieces))
-            out[some] = forward[length]
+            end = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + SEGMENTED, side="right")))
+            some = order[at:end]
+            size, word = sizes[some], np.repeat(np.arange(end - at), sizes[some])
+            first = np.cumsum(size) - size
+            place = np.arange(len(word)) - first[word]
+            start, length, pieces = self._edges(np.frombuffer(b"".join([words[k] for k in some]), dtype=np.uint8), size[word] - place)
+            # A word has a node before each byte and one after the last.
+            source = start + word[start]
+            target, last, nodes = source + length, first + size + np.arange(end - at), len(word) + end - at
+            forward = path_sums(source, target, self.score[pieces], place[start] + length, nodes)
+            out[some] = forward[last]
             if used is not None:
-                backward = np.full((length + 1, len(some)), -np.inf)
-                backward[length] = 0
-                for start, end, rows, pieces in reversed(edges):
-                    through = self.score[pieces] + backward[end, rows]
-                    backward[start, rows] = np.logaddexp(backward[start, rows], through)
-                    share = np.exp(forward[start, rows] + through - forward[length, rows])
-                    used += np.bincount(pieces, share * weights[some[rows]], minlength=len(used))
-            at = upto
+                backward = path_sums(target, source, self.score[pieces], size[word[start]] - place[start], nodes)
+                share = np.exp(forward[source] + self.score[pieces] + backward[target] - forward[last[word[start]]])
+                used += np.bincount(pieces, share * weights[some[word[start]]], minlength=len(used))
+            at = end
         return out
 
 
+def path_sums(source: np.ndarray, target: np.ndarray, score: np.ndarray, step: np.ndarray, nodes: int) -> np.ndarray:
+    """Log of the summed chances of all paths to each node, from where no edge leads to.
+
+    Edges lead from ``source`` to ``target`` with the log chance ``score``.
+    All that lead to a node have its ``step``, which grows along every path,
+    so the nodes of one step are worked out together.
+    """
+    order = np.lexsort((target, step))
+    source, target, score, step = source[order], target[order], score[order], step[order]
+    group = np.flatnonzero(np.diff(target, prepend=-1))
+    size = np.diff(group, append=len(target))
+    sums = np.zeros(nodes)
+    wave = np.flatnonzero(np.diff(step[group], prepend=-1))
+    if len(group) < 16 * len(wave):  # few long words: plain numbers are faster than short arrays
+        sums, source, score = sums.tolist(), source.tolist(), score.tolist()
+        for node, at, n in zip(target[group].tolist(), group.tolist(), size.tolist()):
+            ways = [sums[k] + x for k, x in zip(source[at:at + n], score[at:at + n])]
+            most = max(ways)
+            sums[node] = most + math.log(sum([math.exp(x - most) for x in ways]))
+        return np.array(sums)
+    for a, b in zip(wave, [*wave[1:], len(group)]):
+        edges = slice(group[a], group[b - 1] + size[b - 1])
+        ways, cuts = sums[source[edges]] + score[edges], group[a:b] - group[a]
+        most = np.maximum.reduceat(ways, cuts)
+        sums[target[group[a:b]]] = most + np.log(np.add.reduceat(np.exp(ways - np.repeat(most, size[a:b])), cuts))
+    return sums
+
+
 def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Join small batches to tables of about ``TOGETHER`` rows."""
     held, rows = [], 0
@@ -203,9 +228,11 @@ def fit_pieces(words: DataFrame, lattice: PieceLattice, ends: int, rounds: int =
             some = np.flatnonzero(used)
             yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(used[some])], ["piece", "uses"])
 
+        uses = words.filter("n > 0").mapInArrow(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).collect()
+        if not uses:
+            break
         counts = np.full(len(lattice.pieces), 0.01)
-        uses = words.filter("n > 0").mapInArrow(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
-        for row in uses.collect():
+        for row in uses:
             counts[row["piece"]] += row["uses"]
         lattice.set_counts(counts, max(ends, 1))
     return lattice
@@ -228,21 +255,16 @@ def score_texts(docs: DataFrame, ranks: str, learn: str = "learn", frequent: int
     spark = docs.sparkSession
     counted = stored(count_words(docs, learn), "word-counts")
     ends = docs.filter(F.col(learn)).count()
-    total = counted.agg(F.sum("n").alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct"),
-                        F.count(F.when(F.col("n") == 1, 1)).alias("once")).first()
+    total = counted.agg(F.sum("n").alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct")).first()
     train_tokens, distinct = (total["n"] or 0) + ends, total["distinct"] + (ends > 0)
     lattice = spark.sparkContext.broadcast(fit_pieces(counted, PieceLattice(read_pieces(ranks)), ends))
-    # Share of tokens that are built from smaller pieces.
-    built = (total["once"] + 1) / (train_tokens + 2) if train_tokens else 1.0
-    end_score = np.log10((1 - built) * ends / max(train_tokens, 1) + built * np.exp(lattice.value.end_score))
+    end_score = lattice.value.end_score / math.log(10)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in together(batches):
             words = batch.column("word").to_pylist()
             keys = [hash_words(word)[0][0] for word in words] if len(words) < 100 else hash_words(b" ".join(words))[0]
-            pieces = lattice.value.log_chances([b" " + w for w in words]) + np.log(built)
-            with np.errstate(divide="ignore"):
-                chance = np.logaddexp(np.log((1 - built) * batch.column("n").to_numpy() / max(train_tokens, 1)), pieces) / np.log(10)
+            chance = lattice.value.log_chances([b" " + w for w in words]) / math.log(10)
             table = pa.table({"key": np.array(keys, dtype=np.uint64).view(np.int64), "n": batch.column("n"), "chance": chance})
             yield from table.to_batches(max_chunksize=50_000)
 
@@ -301,4 +323,4 @@ def score_texts(docs: DataFrame, ranks: str, learn: str = "learn", frequent: int
             .select("doc_id", (F.col("words") + 1).alias("n_tokens"), (both("known", "rare_known") + int(ends > 0)).cast("long").alias("n_known"),
                     F.lit(train_tokens).cast("long").alias("train_tokens"),
                     (both("counts", "rare_counts") + float(np.log10(ends + 1)) - (F.col("words") + 1) * per_token).alias("base_score"),
-                    (both("chances", "rare_chances") + float(end_score)).alias("score")))
+                    (both("chances", "rare_chances") + end_score).alias("score")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -177,6 +178,47 @@ def test_lattice_sums_over_all_segmentations():
         assert lattice.log_chances([word])[0] == pytest.approx(np.log(total(word)))
 
 
+def test_text_scores_sum_over_every_segmentation(spark):
+    vocabulary = [b" a", b"b", b"ab", b" ab", b"ba", b" abab"]
+    ranks = "\n".join(f"{base64.b64encode(piece).decode()} {k}" for k, piece in enumerate(vocabulary))
+    pieces = vocabulary + [bytes([k]) for k in range(256) if bytes([k]) not in vocabulary]
+
+    def ways(word: bytes) -> list[list[int]]:
+        return [[k, *rest] for k, p in enumerate(pieces) if word.startswith(p) for rest in ways(word[len(p):])] if word else [[]]
+
+    def chance(way: list[int], chances: np.ndarray) -> float:
+        return float(np.prod([chances[k] for k in way]))
+
+    texts = ["ab abab", "Ba ab ab", None, "abababa ba"]
+    counts, ends = 1 / (np.arange(len(pieces)) + 10.0), 0.01
+    for learned in range(3):  # the vocabulary's order, then two rounds of expected uses
+        chances = counts / (counts.sum() + ends)
+        if learned == 2:
+            break
+        counts = np.full(len(pieces), 0.01)
+        for word in " ".join(t for t in texts[:2]).lower().encode().split():
+            total = sum(chance(way, chances) for way in ways(b" " + word))
+            for way in ways(b" " + word):
+                for k in way:
+                    counts[k] += chance(way, chances) / total
+        ends = 3
+    rows = spark.createDataFrame([(k, t, k < 3) for k, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    found = {r["doc_id"]: r["score"] for r in score_texts(rows, ranks).collect()}
+    end = np.log10(ends / (counts.sum() + ends))
+    for k, text in enumerate(texts):
+        words = (text or "").lower().encode().split()
+        assert found[k] == pytest.approx(end + sum(np.log10(sum(chance(way, chances) for way in ways(b" " + w))) for w in words))
+
+
+def test_words_of_any_length_are_segmented():
+    lattice = PieceLattice([b"ab", b"aba", b"b", "漢".encode()])
+    long = b"ab" * 20_000 + "漢字".encode() * 2000
+    halves = [lattice.log_chances([word])[0] for word in (b"ab" * 3, b"ab" * 4)]
+    assert np.isfinite(lattice.log_chances([long, b"ab"])).all() and halves[1] < halves[0]
+    together = lattice.log_chances([b"ab" * k for k in range(1, 400)])
+    assert together[::40] == pytest.approx([lattice.log_chances([b"ab" * k])[0] for k in range(1, 400, 40)])
+
+
 def test_text_scores_match_plain_counts(docs, empty, texts):
     content = tokenizer_file(queries.PIECES)
     counts: Counter = Counter()
