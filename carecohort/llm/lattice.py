@@ -293,7 +293,7 @@ def score_texts(docs: DataFrame, ranks: str, learn: str = "learn", frequent: int
                 here = keys[place] == every if len(keys) else np.zeros(len(every), dtype=bool)
 
                 def per_text(values: np.ndarray, text=text, here=here, found=found) -> np.ndarray:
-                    return np.bincount(text[here], values, minlength=len(found))
+                    return np.bincount(text[here], values, minlength=len(found)).astype(float)  # whole numbers if there are no words
 
                 rest = np.flatnonzero(~here)
                 edges = np.concatenate(([0], np.cumsum(np.bincount(text[rest], minlength=len(found))))).astype(np.int32)
