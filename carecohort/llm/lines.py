@@ -203,15 +203,17 @@ def remove_repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
     Returns every row of ``docs`` with ``text`` cleaned, ``removed_lines``
     (their numbers from 0) and ``sources`` (the documents that keep them), the
     last two empty where nothing was removed. Lines are compared without
-    spaces at their ends. NULL and empty texts stay as they are; rows that
-    repeat a doc_id are cleaned alike; columns of ``docs`` with those names
-    are replaced.
+    spaces at their ends. NULL and empty texts stay as they are. Rows with the
+    same doc_id but other texts are documents of their own, and those that
+    are equal in both are cleaned alike. Rows without a doc_id come after all
+    others. Columns of ``docs`` named like the added ones are replaced.
     """
     docs = docs.drop("removed_lines", "sources")
-    found = stored(repeated_lines(docs, passage_words), "repeated-lines").select(
-        F.col("doc_id").alias("cleaned_id"), F.col("lines").alias("removed_lines"), "sources")
+    document = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("content"))
+    found = stored(repeated_lines(docs.select(document.alias("doc_id"), "text"), passage_words), "repeated-lines").select(
+        F.col("doc_id").alias("cleaned"), F.col("lines").alias("removed_lines"), F.array_distinct("sources.doc_id").alias("sources"))
     kept = F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("removed_lines", k))
-    return (docs.join(found.hint("merge"), F.col("doc_id") == F.col("cleaned_id"), "left").drop("cleaned_id")
+    return (docs.join(found.hint("merge"), document == F.col("cleaned"), "left").drop("cleaned")
             .withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
             .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
             .withColumn("sources", F.coalesce("sources", F.array().cast(found.schema["sources"].dataType))))

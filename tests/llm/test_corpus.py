@@ -326,3 +326,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, tmp_path,
     assert not ids & {k for k, t in enumerate(texts) if not re.search(r"[^\W\d_]", t or "")}
     tokens = corpus_pipeline.STAGES[-1][1](spark, kept, str(tmp_path))
     assert tokens.count() == kept.count()
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rng = random.Random(2)
+    passage = "\n".join(sentence(rng, 12) for _ in range(3))
+    alone = [sentence(rng, 20) for _ in range(4)]
+    rows = [(1, passage), (2, f"{alone[0]}\n{passage}"), (2, "\n".join(alone[1:])), (2, "\n".join(alone[1:])), (None, f"{alone[0]} more\n{passage}"), (None, None)]
+    cleaned = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "", r["sources"]) for r in cleaned) == sorted(
+        [(1, passage, []), (2, alone[0], [1]), (2, "\n".join(alone[1:]), []), (2, "\n".join(alone[1:]), []), (0, f"{alone[0]} more", [1]), (0, "", [])])
