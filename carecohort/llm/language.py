@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -10,10 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecohort.llm.tables import labelled_sample, result_schema, text_bytes, whole_row
+from carecohort.llm.tables import labelled_sample, stored, text_bytes, whole_row
 
 UNDETERMINED = "und"
 
+# Languages whose tables a task holds at once, some ten megabytes each.
+AT_ONCE = 16
+
 # Bytes whose contexts are looked up at once.
 PIECE = 1 << 16
 
@@ -47,6 +51,11 @@ class ByteContexts:
         self.samples = samples
         self.bounds = bounds or {}
 
+    def parts(self) -> list[ByteContexts]:
+        """The same languages in models small enough for a task; a language's codes don't depend on the others."""
+        groups = [self.languages[k:k + AT_ONCE] for k in range(0, len(self.languages), AT_ONCE)]
+        return [ByteContexts({lang: self.samples[lang] for lang in group}, self.order, self.bounds) for group in groups]
+
     @cached_property
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The context that a further earlier byte leads to, whether there is none, and bits by context, byte and language."""
@@ -125,19 +134,21 @@ def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(seen, (1 - escape) * counts / np.maximum(total, 1), escape * unseen / np.maximum(rest, 1e-300)).clip(1e-12)
 
 
-def train_languages(docs: DataFrame, per_language: int = 300, order: int = 3, held_out: int = 0,
-                    max_languages: int = 200) -> ByteContexts:
+def train_languages(docs: DataFrame, per_language: int = 300, order: int = 3, held_out: int = 0) -> ByteContexts:
     """Learn the languages named in ``docs.lang`` from at most ``per_language`` whole texts of each.
 
     With ``held_out``, up to so many more texts of each language set the
     bounds beyond which a text is in none of them. Where a language has too
-    few texts for both, they are shared out in proportion. The tables grow with
-    the number of languages; more than ``max_languages`` raise a ValueError.
+    few texts for both, they are shared out in proportion. All languages are
+    learned; beyond some dozens each gets fewer texts, 20,000 in all.
     """
-    texts = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language + held_out, max_languages)
+    texts = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language + held_out)
     apart = {lang: len(some) * held_out // (per_language + held_out) for lang, some in texts.items()}
     samples = {lang: some[apart[lang]:] for lang, some in texts.items()}
-    return ByteContexts(samples, order, code_bounds(ByteContexts(samples, order), {lang: some[:apart[lang]] for lang, some in texts.items()}))
+    bounds = {}
+    for part in ByteContexts(samples, order).parts():
+        bounds |= code_bounds(part, {lang: texts[lang][:apart[lang]] for lang in part.languages})
+    return ByteContexts(samples, order, bounds)
 
 
 def code_bounds(model: ByteContexts, held_out: dict[str, list[bytes]]) -> dict[str, list[float]]:
@@ -172,31 +183,43 @@ def identify_languages(docs: DataFrame, model: ByteContexts, with_rows: bool = F
     all are ``und``, but those with letters fit, as nothing speaks against
     them. On a tie the first language by name wins. ``with_rows`` adds the whole input row as ``row``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # A whole row holds the text already; it isn't sent twice.
+    rows = docs.select("doc_id", *([] if with_rows else [text_bytes().alias("bytes")]),
+                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"), *whole_row(docs, with_rows),
+                       F.lit(UNDETERMINED).alias("lang_pred"), F.col("letters").alias("fits"), F.lit(math.inf).alias("bits"), F.lit(0.0).alias("others"))
+    for k, part in enumerate(model.parts()):
+        # Each pass holds the tables of one part alone.
+        rows = _best_of(stored(rows, "languages") if k else rows, part)
+    chance = F.when(F.col("lang_pred") == UNDETERMINED, 0.0).otherwise(1 / (1 + F.col("others")))
+    return rows.select("doc_id", "lang_pred", chance.alias("score"), "fits", *(["row"] if with_rows else []))
+
+
+def _best_of(rows: DataFrame, model: ByteContexts) -> DataFrame:
+    """``rows`` with a better language where ``model`` has one.
+
+    ``bits`` is the length of the best code so far, and ``others`` the summed
+    chances of all other languages in relation to it.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts = shared.value
         for batch in batches:
-            langs, scores, fits = [], [], []
-            for text, letters in zip(batch.column("row").field("text") if with_rows else batch.column("bytes"), batch.column("letters").to_pylist()):
-                if not letters or not contexts.languages:
-                    langs.append(UNDETERMINED)
-                    scores.append(0.0)
-                    fits.append(letters)
+            best = {name: batch.column(name).to_pylist() for name in ("lang_pred", "fits", "bits", "others")}
+            texts = batch.column("row").field("text") if "row" in batch.schema.names else batch.column("bytes")
+            for k, (text, letters) in enumerate(zip(texts, batch.column("letters").to_pylist())):
+                if not letters:
                     continue
                 content = text.as_buffer()
                 bits = contexts.code_lengths(content)
-                best = int(bits.argmin())
-                langs.append(contexts.languages[best])
-                scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
-                fits.append(contexts.fits(langs[-1], content.size, float(bits[best])))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.bool_()),
-                 *([batch.column("row")] if with_rows else [])],
-                ["doc_id", "lang_pred", "score", "fits", *(["row"] if with_rows else [])])
-
-    # A whole row holds the text already; it isn't sent twice.
-    rows = docs.select("doc_id", *([] if with_rows else [text_bytes().alias("bytes")]),
-                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"),
-                       *whole_row(docs, with_rows))
-    return rows.mapInArrow(predict, result_schema(rows, "lang_pred string, score double, fits boolean"))
+                first, before = int(bits.argmin()), best["bits"][k]
+                least = min(float(bits[first]), before)
+                chances = float(np.exp2(np.maximum(least - bits, -1000)).sum()) + (1 + best["others"][k]) * 2.0 ** max(least - before, -1000)
+                best["others"][k] = chances - 1
+                if bits[first] < before:
+                    lang = contexts.languages[first]
+                    best["lang_pred"][k], best["bits"][k], best["fits"][k] = lang, least, contexts.fits(lang, content.size, least)
+            yield pa.RecordBatch.from_arrays([pa.array(best[name], column.type) if name in best else column
+                                              for name, column in zip(batch.schema.names, batch.columns)], batch.schema.names)
+
+    return rows.mapInArrow(predict, rows.schema)

@@ -44,25 +44,25 @@ def result_schema(rows: DataFrame, columns: str) -> StructType:
     return StructType([rows.schema["doc_id"], *own.fields, *[f for f in rows.schema.fields if f.name == "row"]])
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_labels: int = 200) -> dict[object, list[bytes]]:
-    """At most ``per_label`` whole, not empty texts for each label.
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, most: int = 20_000, max_labels: int = 10_000) -> dict[object, list[bytes]]:
+    """At most ``per_label`` whole, not empty texts for each label, and at least one for each that has any.
 
     ``labels`` has the columns ``doc_id`` and ``label``. Documents are chosen
     by a hash of their id before any text is read, so only the chosen texts
-    reach the caller. More than ``max_labels`` labels are an error, as what is
-    learned from them must fit in memory.
+    reach the caller: about ``most``, which many labels share. Rows that repeat
+    an id give one text. More than ``max_labels`` labels are an error.
     """
-    known = labels.filter("label is not null and doc_id is not null")
-    counts = known.groupBy("label").count().limit(max_labels + 1).collect()
-    if len(counts) > max_labels:
+    known = labels.filter("label is not null and doc_id is not null").distinct()
+    counts = known.groupBy("label").agg(F.count("*").alias("n"))
+    found = counts.limit(max_labels + 1).count()
+    if found > max_labels:
         raise ValueError(f"more than {max_labels} different labels to learn")
-    share = F.lit(0.0)
-    for row in counts:
-        share = F.when(F.col("label") == row["label"], F.lit(1.5 * per_label / row["count"])).otherwise(share)
-    most = 2 * per_label * max(1, len(counts))
-    drawn = known.filter(uniform(5, "doc_id") < share).orderBy(F.xxhash64(F.lit(6), "doc_id"), "doc_id").limit(most)
+    per_label = max(1, min(per_label, most // max(1, found)))
+    # Small samples vary more, so few are asked for with a wider margin.
+    share = (1.5 * per_label + 10) / F.col("n")
+    drawn = known.join(F.broadcast(counts), "label").filter(uniform(5, "doc_id") < share).select("doc_id", "label")
     texts = (docs.select("doc_id", text_bytes().alias("bytes")).filter("length(bytes) > 0")
-             .join(F.broadcast(drawn), "doc_id").collect())
+             .join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("bytes").alias("bytes")).collect())
     out: dict[object, list[bytes]] = {}
     for row in sorted(texts, key=lambda r: hash_order(r["doc_id"])):
         if len(out.setdefault(row["label"], [])) < per_label:
