@@ -45,8 +45,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
     found = find_leaks(docs, benchmark, with_rows=True)
     text = F.coalesce("clean_text", "row.text")
-    length = F.when(F.col("clean_text").isNull(), F.col("row.n_chars")).otherwise(F.length("clean_text").cast("long"))
-    return found.withColumn("row", F.col("row").withField("text", text).withField("n_chars", length)).select("row.*")
+    row = F.col("row").withField("text", text)
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(F.col("clean_text").isNull(), F.col("row.n_chars")).otherwise(F.length("clean_text").cast("long")))
+    return found.withColumn("row", row).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
