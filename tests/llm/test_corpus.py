@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from carecohort.llm import queries
+from carecohort.llm import language, queries
 from carecohort.llm.decontaminate import find_leaks
 from carecohort.llm.exact import exact_duplicates
 from carecohort.llm.language import identify_languages, train_languages
@@ -284,11 +284,22 @@ def test_passage_of_lines_known_from_many_documents_is_removed(spark):
     assert (found[4]["text"], found[4]["removed_lines"], found[4]["sources"]) == ("last", [0, 1, 2, 3], [3])
 
 
-def test_every_language_is_learned_or_refused(spark):
-    docs = spark.range(12).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.concat(F.lit("l"), F.col("id") % 6).alias("lang"))
-    assert train_languages(docs, max_languages=6).languages == [f"l{k}" for k in range(6)]
-    with pytest.raises(ValueError, match="more than 5"):
-        train_languages(docs, max_languages=5)
+def test_languages_are_told_apart_alike_in_parts(spark, monkeypatch):
+    rng = random.Random(5)
+    # Made-up languages with letters of their own.
+    kinds = {f"l{k:02}": "".join(rng.sample("abcdefghijklmnopqrstuvwxyz", 6)) for k in range(20)}
+    rows = [(k, " ".join("".join(rng.choices(letters, k=5)) for _ in range(40)), lang) for k, (lang, letters) in enumerate([*kinds.items()] * 6)]
+    docs = spark.createDataFrame([*rows, (999, "12", None), (998, None, None)], "doc_id long, text string, lang string")
+    results = []
+    for at_once in (7, 100):
+        monkeypatch.setattr(language, "AT_ONCE", at_once)
+        model = train_languages(docs)
+        assert model.languages == sorted(kinds) and len(model.parts()) == (3 if at_once == 7 else 1)
+        results.append({r["doc_id"]: r for r in identify_languages(docs, model).collect()})
+    for doc_id, _, lang in rows:
+        assert results[0][doc_id]["lang_pred"] == results[1][doc_id]["lang_pred"] == lang
+        assert results[0][doc_id]["score"] == pytest.approx(results[1][doc_id]["score"])
+    assert results[0][999][1:] == results[0][998][1:] == ("und", 0.0, False)
 
 
 def test_language_stage_drops_texts_that_read_like_no_learned_language(spark):
