@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecohort.functions.dates import age_years
+from carecohort.functions.text import is_json
 from carecohort.operators.findings import finding, findings_of, union_all
 from carecohort.operators.prep import holders_of
 
@@ -23,10 +24,6 @@ def _between(c, lo, hi):
     return (F.col(c) >= lo) & (F.col(c) <= hi)
 
 
-def _json_ok(c):
-    return F.col(c).isNull() | F.try_parse_json(F.col(c)).isNotNull()
-
-
 # (table, subject, predicate that must hold; NULL result passes).
 def nn(c):
     return F.col(c).isNotNull()
@@ -35,14 +32,14 @@ def nn(c):
 def _row_rules():
     return {
         "insurers": [("not_null:insurance_id", nn("insurance_id")), ("not_null:insurance_name", nn("insurance_name")),
-                     ("length:insurance_name", F.length("insurance_name") <= 255), ("json:contact_info", _json_ok("contact_info"))],
+                     ("length:insurance_name", F.length("insurance_name") <= 255), ("json:contact_info", is_json("contact_info"))],
         "plans": [("not_null:plan_id", nn("plan_id")), ("not_null:plan_name", nn("plan_name")),
                   ("not_null:insurance_id", nn("insurance_id")), ("not_null:base_rate", nn("base_rate")),
                   ("not_null:deductable", nn("deductable")), ("length:plan_name", F.length("plan_name") <= 255),
                   ("check:base_rate_nonneg", F.col("base_rate") >= 0), ("check:deductable_nonneg", F.col("deductable") >= 0)],
         "facilities": [("not_null:facility_id", nn("facility_id")), ("not_null:name", nn("name")), ("not_null:state", nn("state")),
-                       ("length:npi", F.length("npi") == 10), ("length:name", F.length("name") <= 255),
-                       ("check:state_pattern", F.col("state").rlike(_STATE)), ("json:contact_info", _json_ok("contact_info"))],
+                       ("length:npi", F.length("npi") <= 10), ("length:name", F.length("name") <= 255),
+                       ("check:state_pattern", F.col("state").rlike(_STATE)), ("json:contact_info", is_json("contact_info"))],
         "conditions": [("not_null:condition_id", nn("condition_id")), ("not_null:condition_name", nn("condition_name")),
                        ("length:condition_name", F.length("condition_name") <= 255)],
         "members": [("not_null:member_id", nn("member_id")), ("not_null:dob", nn("dob")), ("not_null:sex", nn("sex")),

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carecohort.functions.text import is_json
 from carecohort.operators.joins import bounded_broadcast
 from carecohort.sources.tables import PRIMARY_KEYS, contract_columns
 
@@ -35,7 +36,7 @@ REFUSED: dict[str, list[tuple[str, Callable[[], Column]]]] = {
     "members": [_BAD_STATE],
     "claims": [("amount is negative", lambda: F.col("amount") < 0)],
 }
-_BAD_CONTACT = ("contact_info", lambda: F.try_parse_json("contact_info").isNull())
+_BAD_CONTACT = ("contact_info", lambda: ~is_json("contact_info"))
 BLANKED: dict[str, list[tuple[str, Callable[[], Column]]]] = {
     "insurers": [_BAD_CONTACT],
     "facilities": [_BAD_CONTACT],

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import time
+import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -133,17 +133,48 @@ def ingest_report(tables: dict[str, DataFrame], spark: SparkSession, names=None)
     return out
 
 
-def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame | None:
-    """Read one delivered table; CSV is read as text and coerced to the contract types."""
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The records of a headed CSV folder as text columns named by the header; None if there is no such folder.
+
+    ``malformed_record`` holds the text of a record that has more or fewer
+    fields than the header, and is NULL for all others.
+    """
+    reader = spark.read.options(**dict(CSV_OPTIONS, emptyValue=""))
     try:
-        if fmt == "csv":
-            raw = spark.read.options(**dict(CSV_OPTIONS, emptyValue="")).csv(path)
-            types = {f.name: f.dataType for f in raw.schema.fields}
-            return raw.select(*[coerce(F.col(c), types[c], t).alias(c) if c in types else F.lit(None).cast(t).alias(c)
-                                for c, t in TABLE_COLUMNS[name]])
-        return spark.read.parquet(path)
+        header = reader.csv(path).schema
     except AnalysisException:
         return None
+    # Fields are only counted if all of them are read.
+    return (reader.option("columnPruning", "false").option("columnNameOfCorruptRecord", "malformed_record")
+            .schema(T.StructType([*header.fields, T.StructField("malformed_record", T.StringType())])).csv(path))
+
+
+def import_csv_dataset(spark: SparkSession, csv_dir: str, out_dir: str, names: list[str] = DATASET_TABLES) -> DataFrame:
+    """Write the CSV folders of a delivered dataset as typed tables, and report on each table.
+
+    Columns are found by their headers; absent ones become NULL. Malformed
+    records go to ``malformed`` below ``out_dir``, with their text. Counts are
+    taken while a table is written. Returns ``table_name``, ``found``,
+    ``records``, ``malformed``, ``loaded`` and ``lost``, the values of loaded
+    records that don't fit their column's type and become NULL.
+    """
+    report = []
+    for name in names:
+        rows = read_csv_records(spark, f"{csv_dir.rstrip('/')}/{name.lower()}")
+        if rows is None:
+            report.append((name, False, None, None, None, None))
+            continue
+        text, whole = T.StringType(), F.col("malformed_record").isNull()
+        lost = [(~is_null_token(F.col(c), text) & coerce(F.col(c), text, t).isNull()).cast("int") for c, t in TABLE_COLUMNS[name] if c in rows.columns]
+        seen = Observation()
+        counted = rows.observe(seen, F.count("*").alias("records"), F.count_if(~whole).alias("malformed"),
+                               F.sum(F.when(whole, sum(lost, F.lit(0)))).alias("lost"))
+        save_table(_conform(counted.where(whole), name), out_dir, name)
+        n = seen.get
+        if n["malformed"]:
+            save_table(rows.where(~whole), f"{out_dir.rstrip('/')}/malformed", name)
+        report.append((name, True, n["records"], n["malformed"], n["records"] - n["malformed"], n["lost"] or 0))
+    return spark.createDataFrame(report, "table_name string, found boolean, records long, malformed long, loaded long, lost long")
 
 
 def write_csv(df: DataFrame, path: str, name: str) -> None:
@@ -165,34 +196,32 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.options(**opts).schema(contract_schema(name)).csv(path)
 
 
-def read_loaded(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
-    """The contents that the last finished load gave a table."""
-    path = f"{target_dir.rstrip('/')}/{name}"
-    rows = spark.read.schema(contract_schema(name).add("load", "long")).parquet(path)
-    last = spark.read.schema("load long").parquet(f"{path}/_loads").agg(F.max("load")).first()[0]
-    return rows.where(F.col("load") == last).drop("load")
-
-
-def reload_tables(tables: dict[str, DataFrame], target_dir: str, order=None) -> DataFrame:
-    """Replace each target table in full, parents before children, then report row counts.
+def reload_tables(tables: dict[str, DataFrame], target_dir: str, database: str, order: list[str] = DATASET_TABLES) -> DataFrame:
+    """Replace the contents of each catalog table of ``database``, parents before children, then report row counts.
 
-    A load is written beside the earlier ones and then noted as finished, which
-    is what :func:`read_loaded` goes by. Readers thus never see half a table, a
-    rerun after a failure gives the same contents, and nothing is deleted. A
-    failure stops the load and names the table.
+    The new contents are written to a folder of their own below
+    ``target_dir``; then the table is pointed there. Readers thus see the old
+    contents or the new ones, never half of them, and nothing is deleted. A
+    failure leaves the earlier tables replaced and names the table it stopped
+    at; running the load again gives the same contents.
     """
     spark = next(iter(tables.values())).sparkSession
-    frames, load = [], time.time_ns()
-    for i, name in enumerate(order or DATASET_TABLES, start=1):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    report = []
+    for k, name in enumerate(order, start=1):
         if name not in tables:
             continue
-        path = f"{target_dir.rstrip('/')}/{name}"
+        table, path = f"{database}.{name}", f"{target_dir.rstrip('/')}/{name}/{uuid.uuid4().hex}"
         try:
-            _conform(tables[name], name).write.parquet(f"{path}/load={load}")
-            spark.range(1).select(F.lit(load).alias("load")).write.mode("append").parquet(f"{path}/_loads")
+            rows = _conform(tables[name], name)
+            rows.write.parquet(path)
+            if spark.catalog.tableExists(table):
+                spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+                spark.catalog.refreshTable(table)
+            else:
+                spark.catalog.createTable(table, path, "parquet", rows.schema)
         except Exception as exc:
             raise RuntimeError(f"reload failed at table {name}; earlier tables are replaced") from exc
-        frames.append(read_loaded(spark, target_dir, name).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(i).cast("int").alias("load_order"), F.lit(name).alias("table_name"),
-                              F.col("row_count").cast("long")))
-    return reduce(DataFrame.unionByName, frames)
+        report.append(spark.table(table).agg(F.count("*").alias("row_count"))
+                      .select(F.lit(k).alias("load_order"), F.lit(name).alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionByName, report)

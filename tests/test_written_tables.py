@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from carecohort.__main__ import main
 from carecohort.plans import generation
-from carecohort.sources.files import read_loaded, reload_tables
+from carecohort.functions.text import is_json
+from carecohort.sources.files import import_csv_dataset, reload_tables
 from carecohort.streaming.claims import read_batches, write_batch
 
 
@@ -49,12 +51,34 @@ def test_validation_fails_only_on_errors(spark, small_dir, tmp_path):
     assert status == int(findings.where("severity = 'error' AND check <> 'verdict'").count() > 0)
 
 
-def test_a_second_load_replaces_the_first(spark, tmp_path):
-    for names in (["a", "b", "b"], ["c"]):
+def test_a_second_load_replaces_the_first_for_every_reader(spark, tmp_path):
+    for names in (["a", "b", "b"], ["c"], ["c"]):
         table = spark.createDataFrame([(1, n) for n in names], "insurance_id long, insurance_name string")
-        report = reload_tables({"insurers": table}, str(tmp_path)).collect()
+        report = reload_tables({"insurers": table}, str(tmp_path), "reload_test").collect()
         assert [tuple(r) for r in report] == [(1, "insurers", len(names))]
-        assert sorted(r["insurance_name"] for r in read_loaded(spark, str(tmp_path), "insurers").collect()) == names
+        assert sorted(r[0] for r in spark.sql("SELECT insurance_name FROM reload_test.insurers").collect()) == names
+    spark.sql("DROP DATABASE reload_test CASCADE")
+
+
+def test_a_csv_dataset_is_read_by_its_headers(spark, tmp_path):
+    # Made-up delivery: other column order, a line break in quotes, a damaged number, and records of wrong length.
+    files = {"plans": 'plan_name,plan_id,insurance_id,base_rate\n"Gold\n""Plan""",1,1.0,12.50\nSilver,2,x,\\N\nshort,3\nlong,4,1,1,1\n',
+             "claims": "claim_id,member_id,amount,claim_date,insurance_id\n"}
+    for name, text in files.items():
+        (tmp_path / "in" / name).mkdir(parents=True)
+        (tmp_path / "in" / name / "part.csv").write_text(text)
+    found = {r["table_name"]: tuple(r)[1:] for r in import_csv_dataset(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()}
+    assert found["plans"] == (True, 4, 2, 2, 1) and found["claims"] == (True, 0, 0, 0, 0) and found["members"] == (False, None, None, None, None)
+    plans = read(spark, str(tmp_path / "out"), "plans").orderBy("plan_id").collect()
+    assert [tuple(r) for r in plans] == [(1, 'Gold\n"Plan"', 1, Decimal("12.50"), None), (2, "Silver", None, None, None)]
+    damaged = read(spark, str(tmp_path / "out" / "malformed"), "plans").collect()
+    assert sorted(r["malformed_record"].strip() for r in damaged) == ["long,4,1,1,1", "short,3"]
+
+
+@pytest.mark.parametrize("text,valid", [('{"a":1,"a":2}', True), ('{"a":', False), ("{} x", False), ("1,2", False), ("null", True), ("{'a':1}", False),
+                                        ("", False), (None, None), ('{"a":[1,{"b":"]"}]}', True), ("]", False)])
+def test_json_is_valid_with_repeated_keys(spark, text, valid):
+    assert spark.createDataFrame([(text,)], "t string").select(is_json("t")).first()[0] is valid
 
 
 def test_a_replayed_batch_counts_once(spark, tmp_path):
