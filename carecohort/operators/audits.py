@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carecohort.functions.dates import age_years
 from carecohort.functions.text import is_json
-from carecohort.operators.findings import finding, findings_of, union_all
+from carecohort.operators.findings import RowRules, evaluate, finding, finding_row, union_all
 from carecohort.operators.prep import holders_of
 
 _STATE = r"\A[A-Z]{2}\z"
@@ -84,13 +84,9 @@ UNIQUE_KEYS = [
 
 def check_constraints(tables: dict[str, DataFrame], check: str = "check_constraints") -> DataFrame:
     """One finding per declared constraint: n = rows that break it (for keys, rows beyond the first)."""
-    frames = []
-    for table, rules in _row_rules().items():
-        if table not in tables:
-            continue
-        df = tables[table]
-        agg = df.agg(*[F.count_if(~F.coalesce(pred, F.lit(True))).alias(f"r{i}") for i, (_, pred) in enumerate(rules)])
-        frames.append(findings_of(agg, check, table, {subject: F.col(f"r{i}") for i, (subject, _) in enumerate(rules)}))
+    frames = evaluate(tables, [RowRules(table, {f"r{k}": F.count_if(~F.coalesce(holds, F.lit(True))) for k, (_, holds) in enumerate(rules)},
+                                        [finding_row(check, table, subject, F.col(f"r{k}")) for k, (subject, _) in enumerate(rules)])
+                               for table, rules in _row_rules().items()])
     for table, subject, cols in UNIQUE_KEYS:
         if table not in tables:
             continue

@@ -2,9 +2,10 @@
 
 Every check takes a dict of table name to DataFrame and returns findings
 (check, table_name, subject, severity, n, observed). A table missing from the
-dict skips the checks that need it. Each check is one or two aggregates; fact
-tables are aggregated by key before any join so a hot member becomes one row
-per partition before it is shuffled.
+dict skips the checks that need it. Checks of single rows are stated as rules,
+and a suite gathers the rules of all its checks into one aggregate per table.
+Fact tables are aggregated by key before any join, so a hot member becomes one
+row per partition before it is shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carecohort.functions.dates import age_years
 from carecohort.model import REF_DATE
-from carecohort.operators.findings import error_if_any, finding, union_all
+from carecohort.operators.findings import RowRules, error_if_any, evaluate, finding, finding_row, findings, row_check, union_all
 from carecohort.operators.prep import bmi, distinct_rows, holders_of, systolic_of
 from carecohort.sources.tables import PRIMARY_KEYS
 from carecohort.operators.joins import bounded_broadcast
@@ -53,102 +54,114 @@ def _spark(tables: dict[str, DataFrame]) -> SparkSession | None:
     return None
 
 
-def check_row_counts(tables: dict[str, DataFrame], check: str = "check_row_counts") -> DataFrame:
-    """Row counts against expected ranges: too few is an error, too many a warning."""
-    frames = []
-    counts = {name: df.agg(F.count(F.lit(1)).alias("rows")) for name, df in tables.items()}
-    for name, (lo, hi) in ROW_COUNT_BOUNDS.items():
-        if name not in counts:
-            continue
-        rows = F.col("rows")
-        sev = F.when(rows < lo, "error").when(rows > hi, "warning").otherwise("info")
-        frames.append(finding(counts[name], check, name, "row_count", rows, sev, rows))
-    if "facilities" in counts and "members" in counts:
-        both = counts["facilities"].join(counts["members"].withColumnRenamed("rows", "member_rows"), how="inner")
-        e = F.greatest(F.lit(50), F.floor(F.col("member_rows") * F.lit(0.002)))
-        t = F.greatest(F.lit(50), F.floor(e / 2))
-        lo, hi = F.greatest(F.lit(50), e - t), e + t
-        rows = F.col("rows")
-        sev = F.when(rows < lo, "error").when(rows > hi, "warning").otherwise("info")
-        frames.append(finding(both, check, "facilities", "row_count", rows, sev, rows))
-    return union_all(frames, _spark(tables))
+@row_check
+def check_catalog_counts(check: str) -> list[RowRules]:
+    """Row counts against fixed ranges: too few is an error, too many a warning."""
+    rows = F.col("rows")
+    return [RowRules(name, {"rows": F.count(F.lit(1))},
+                     [finding_row(check, name, "row_count", rows, F.when(rows < lo, "error").when(rows > hi, "warning").otherwise("info"), rows)])
+            for name, (lo, hi) in ROW_COUNT_BOUNDS.items()]
 
 
-def check_primary_keys(tables: dict[str, DataFrame], check: str = "check_primary_keys") -> DataFrame:
-    """NULL keys and repeated keys (rows beyond the first per key value, NULL counted as a value)."""
-    frames = []
-    for name, key in PRIMARY_KEYS.items():
-        if name not in tables:
-            continue
-        per_key = tables[name].groupBy(key).agg(F.count(F.lit(1)).alias("cnt"))
-        agg = per_key.agg(
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("cnt"))), F.lit(0)).alias("null_n"),
-            F.coalesce(F.sum(F.col("cnt") - 1), F.lit(0)).alias("dup_n"))
-        frames.append(finding(agg, check, name, "null_key", F.col("null_n")))
-        frames.append(finding(agg, check, name, "duplicate_key", F.col("dup_n")))
-    return union_all(frames, _spark(tables))
+def check_facility_count(tables: dict[str, DataFrame], check: str = "check_row_counts") -> DataFrame:
+    """The number of facilities against the range that the number of members asks for."""
+    if not ("facilities" in tables and "members" in tables):
+        return union_all([], _spark(tables))
+    both = (tables["facilities"].agg(F.count(F.lit(1)).alias("rows"))
+            .join(tables["members"].agg(F.count(F.lit(1)).alias("member_rows")), how="inner"))
+    e = F.greatest(F.lit(50), F.floor(F.col("member_rows") * F.lit(0.002)))
+    t = F.greatest(F.lit(50), F.floor(e / 2))
+    rows = F.col("rows")
+    sev = F.when(rows < F.greatest(F.lit(50), e - t), "error").when(rows > e + t, "warning").otherwise("info")
+    return finding(both, check, "facilities", "row_count", rows, sev, rows)
 
 
-def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str, allow_null: bool) -> DataFrame:
-    """One-row frame with the number of child rows whose key has no parent.
+def check_row_counts(tables: dict[str, DataFrame], check: str = "check_row_counts") -> DataFrame:
+    """Row counts against expected ranges: too few is an error, too many a warning."""
+    return check_catalog_counts(tables, check).unionByName(check_facility_count(tables, check))
 
-    Child keys are counted per value first, so the anti join moves one row
-    per distinct key whatever the skew.
-    """
-    keys = child.select(F.col(column).alias("k"))
-    if allow_null:
-        keys = keys.where(F.col("k").isNotNull())
-    per_key = keys.groupBy("k").agg(F.count(F.lit(1)).alias("cnt"))
-    parents = parent.select(F.col(parent_column).alias("k")).where(F.col("k").isNotNull()).distinct()
-    return per_key.join(parents, "k", "left_anti").agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("n"))
 
+def _key_type(tables: dict[str, DataFrame], columns: list[tuple[str, str, str]]) -> str:
+    """A type that holds the keys of all columns, also if some were delivered as text."""
+    return "long" if {tables[table].schema[column].dataType.typeName() for _, table, column in columns} <= {"long", "integer"} else "string"
 
-def check_foreign_keys(tables: dict[str, DataFrame], check: str = "check_foreign_keys") -> DataFrame:
+
+def _keys(tables: dict[str, DataFrame], columns: list[tuple[str, str, str]], kind: str) -> DataFrame:
+    """``name`` and ``k`` for every row, from (name, table, column); each table is read once for all its columns."""
     frames = []
-    for relations, allow_null in ((REQUIRED_FOREIGN_KEYS, False), (OPTIONAL_FOREIGN_KEYS, True)):
-        for child, col, parent, pcol in relations:
-            if child not in tables or parent not in tables:
-                continue
-            agg = orphan_rows(tables[child], col, tables[parent], pcol, allow_null)
-            frames.append(finding(agg, check, child, f"{col}->{parent}", F.col("n")))
-    return union_all(frames, _spark(tables))
+    for table in dict.fromkeys(table for _, table, _ in columns):
+        pairs = [F.struct(F.lit(name).alias("name"), F.col(column).cast(kind).alias("k")) for name, of, column in columns if of == table]
+        frames.append(tables[table].select(F.inline(F.array(*pairs))))
+    return union_all(frames)
 
 
-def check_patterns(tables: dict[str, DataFrame], check: str = "check_patterns") -> DataFrame:
-    """Blood pressure must be 2-3 digits '/' 2-3 digits (NULL passes); state two capitals (NULL fails)."""
-    if "members" not in tables:
+def check_primary_keys(tables: dict[str, DataFrame], check: str = "check_primary_keys") -> DataFrame:
+    """NULL keys and repeated keys (rows beyond the first per key value, NULL counted as a value)."""
+    present = {name: key for name, key in PRIMARY_KEYS.items() if name in tables}
+    if not present:
         return union_all([], _spark(tables))
-    m = tables["members"]
-    agg = m.agg(
-        F.count_if(F.col("blood_pressure").isNotNull() & ~F.col("blood_pressure").rlike(PRESSURE_PATTERN)).alias("bp"),
-        F.count_if(F.col("state").isNull() | ~F.col("state").rlike(STATE_PATTERN)).alias("st"))
-    return union_all([finding(agg, check, "members", "blood_pressure", F.col("bp")),
-                      finding(agg, check, "members", "state", F.col("st"))])
+    columns = [(name, name, key) for name, key in present.items()]
+    per_table = (_keys(tables, columns, _key_type(tables, columns)).groupBy("name", "k").agg(F.count(F.lit(1)).alias("cnt"))
+                 .groupBy("name").agg(F.sum(F.when(F.col("k").isNull(), F.col("cnt"))).alias("null_n"), F.sum(F.col("cnt") - 1).alias("dup_n")))
+    # One row of counts, as empty tables have none of their own.
+    counts = per_table.agg(*[F.coalesce(F.max(F.when(F.col("name") == name, F.col(n))), F.lit(0)).alias(f"{name}_{n}")
+                             for name in present for n in ("null_n", "dup_n")])
+    return findings(counts, [finding_row(check, name, subject, F.col(f"{name}_{n}"))
+                             for name in present for subject, n in (("null_key", "null_n"), ("duplicate_key", "dup_n"))])
 
 
-def check_ranges(tables: dict[str, DataFrame], check: str = "check_ranges") -> DataFrame:
-    """Vitals outside their ranges are errors; claim amounts <= 0 or > 1,000,000 warnings. NULL passes."""
-    frames = []
-    if "members" in tables:
-        agg = tables["members"].agg(
-            F.count_if((F.col("blood_oxygen") < 88) | (F.col("blood_oxygen") > 100)).alias("ox"),
-            F.count_if((F.col("heart_rate") < 20) | (F.col("heart_rate") > 300)).alias("hr"))
-        frames.append(finding(agg, check, "members", "blood_oxygen", F.col("ox")))
-        frames.append(finding(agg, check, "members", "heart_rate", F.col("hr")))
-    if "claims" in tables:
-        agg = tables["claims"].agg(
-            F.count_if((F.col("amount") <= 0) | (F.col("amount") > 1000000)).alias("amt"))
-        frames.append(finding(agg, check, "claims", "amount", F.col("amt"), error_if_any(F.col("amt"), "warning")))
-    return union_all(frames, _spark(tables))
+def check_foreign_keys(tables: dict[str, DataFrame], check: str = "check_foreign_keys") -> DataFrame:
+    """Rows whose key has no parent, for all relations at once.
 
+    Keys are counted per value first, so the join moves one row per distinct
+    key, whatever the skew.
+    """
+    relations = [(f"{child}.{column}", child, column, parent, key) for child, column, parent, key in REQUIRED_FOREIGN_KEYS + OPTIONAL_FOREIGN_KEYS
+                 if child in tables and parent in tables]
+    if not relations:
+        return union_all([], _spark(tables))
+    optional = [f"{child}.{column}" for child, column, _, _ in OPTIONAL_FOREIGN_KEYS]
+    parent_of = F.create_map(*[F.lit(x) for name, _, _, parent, _ in relations for x in (name, parent)])
+    children = [(name, child, column) for name, child, column, _, _ in relations]
+    keys = list(dict.fromkeys((parent, parent, key) for _, _, _, parent, key in relations))
+    kind = _key_type(tables, children + keys)
+    per_key = (_keys(tables, children, kind)
+               .where(F.col("k").isNotNull() | ~F.col("name").isin(optional)).groupBy("name", "k").agg(F.count(F.lit(1)).alias("cnt"))
+               .withColumn("parent", F.element_at(parent_of, F.col("name"))))
+    parents = _keys(tables, keys, kind).distinct().select(F.col("name").alias("parent"), "k", F.lit(True).alias("found"))
+    # The planner would repeat an anti join, with all parents, for each child table.
+    orphans = per_key.join(parents, ["parent", "k"], "left").where(F.col("found").isNull())
+    counts = orphans.agg(*[F.coalesce(F.sum(F.when(F.col("name") == name, F.col("cnt"))), F.lit(0)).alias(f"n{k}") for k, (name, *_) in enumerate(relations)])
+    return findings(counts, [finding_row(check, child, f"{column}->{parent}", F.col(f"n{k}")) for k, (_, child, column, parent, _) in enumerate(relations)])
+
+
+@row_check
+def check_patterns(check: str) -> list[RowRules]:
+    """Blood pressure must be 2-3 digits '/' 2-3 digits (NULL passes); state two capitals (NULL fails)."""
+    return [RowRules("members", {
+        "bad_pressure": F.count_if(F.col("blood_pressure").isNotNull() & ~F.col("blood_pressure").rlike(PRESSURE_PATTERN)),
+        "bad_state": F.count_if(F.col("state").isNull() | ~F.col("state").rlike(STATE_PATTERN)),
+    }, [finding_row(check, "members", "blood_pressure", F.col("bad_pressure")), finding_row(check, "members", "state", F.col("bad_state"))])]
 
-def check_period_order(tables: dict[str, DataFrame], check: str = "check_period_order") -> DataFrame:
+
+@row_check
+def check_ranges(check: str) -> list[RowRules]:
+    """Vitals outside their ranges are errors; claim amounts <= 0 or > 1,000,000 warnings. NULL passes."""
+    return [
+        RowRules("members", {
+            "bad_oxygen": F.count_if((F.col("blood_oxygen") < 88) | (F.col("blood_oxygen") > 100)),
+            "bad_rate": F.count_if((F.col("heart_rate") < 20) | (F.col("heart_rate") > 300)),
+        }, [finding_row(check, "members", "blood_oxygen", F.col("bad_oxygen")), finding_row(check, "members", "heart_rate", F.col("bad_rate"))]),
+        RowRules("claims", {"bad_amount": F.count_if((F.col("amount") <= 0) | (F.col("amount") > 1000000))},
+                 [finding_row(check, "claims", "amount", F.col("bad_amount"), error_if_any(F.col("bad_amount"), "warning"))]),
+    ]
+
+
+@row_check
+def check_period_order(check: str) -> list[RowRules]:
     """Enrollments whose end date is not after their start date."""
-    if "enrollments" not in tables:
-        return union_all([], _spark(tables))
-    e = tables["enrollments"]
-    agg = e.agg(F.count_if(F.col("end_date").isNotNull() & (F.col("end_date") <= F.col("start_date"))).alias("n"))
-    return finding(agg, check, "enrollments", "end_date", F.col("n"))
+    return [RowRules("enrollments", {"bad_end": F.count_if(F.col("end_date").isNotNull() & (F.col("end_date") <= F.col("start_date")))},
+                     [finding_row(check, "enrollments", "end_date", F.col("bad_end"))])]
 
 
 def check_after_birth(tables: dict[str, DataFrame], check: str = "check_after_birth", ref=REF_DATE) -> DataFrame:
@@ -301,19 +314,24 @@ def utilization_ratio(tables: dict[str, DataFrame], check: str = "utilization_ra
     return finding(agg, check, "claims", "conditions_utilization", F.col("n"), sev, observed)
 
 
-STRUCTURAL_SUITE = [check_row_counts, check_primary_keys, check_foreign_keys, check_patterns, check_ranges,
+STRUCTURAL_SUITE = [check_catalog_counts, check_facility_count, check_primary_keys, check_foreign_keys, check_patterns, check_ranges,
                     check_period_order, rate_ratio, cooccurrence_rate, cohort_mean_gap, utilization_ratio]
+# Checks that report under another name.
+CHECK_NAMES = {"check_catalog_counts": "check_row_counts"}
 
 
 def validate_dataset(tables: dict[str, DataFrame], suite=None) -> DataFrame:
     """All structural findings plus one 'verdict' row (error when any finding is an error).
 
-    The verdict is computed in the same aggregation as the findings (grouping
-    sets), so the suite runs once.
+    Row rules of all checks share one aggregate per table. The verdict is
+    computed in the same aggregation as the findings (grouping sets), so the
+    suite runs once.
     """
-    findings = union_all([chk(tables) for chk in (suite or STRUCTURAL_SUITE)], _spark(tables))
+    suite = suite or STRUCTURAL_SUITE
+    rules = [rule for check in suite if hasattr(check, "rules") for rule in check.rules(CHECK_NAMES.get(check.__name__, check.__name__))]
+    found = union_all(evaluate(tables, rules) + [check(tables) for check in suite if not hasattr(check, "rules")], _spark(tables))
     cols = ["check", "table_name", "subject", "severity", "n", "observed"]
-    grouped = findings.groupingSets([cols, []], *cols).agg(
+    grouped = found.groupingSets([cols, []], *cols).agg(
         F.count_if(F.col("severity") == "error").alias("errors"), F.grouping_id().alias("gid"))
     is_total = F.col("gid") != 0
     return grouped.select(

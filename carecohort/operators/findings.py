@@ -8,7 +8,9 @@ union of small aggregates that Spark runs as partial and final aggregation.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import reduce, wraps
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,26 +41,57 @@ def error_if_any(n: Column, severity: str = "error") -> Column:
     return F.when(n > 0, F.lit(severity)).otherwise(F.lit("info"))
 
 
+def finding_row(check: str, table: str | None, subject: str | None, n: Column, severity: Column | None = None,
+                observed: Column | None = None) -> Column:
+    """A finding as one value; without a severity it is an error if ``n`` is above 0."""
+    return F.struct(
+        F.lit(check).cast("string").alias("check"), F.lit(table).cast("string").alias("table_name"), F.lit(subject).cast("string").alias("subject"),
+        (severity if severity is not None else error_if_any(n)).cast("string").alias("severity"), n.cast("long").alias("n"),
+        (observed if observed is not None else F.lit(None)).cast("double").alias("observed"))
+
+
+def findings(agg_row: DataFrame, rows: list[Column]) -> DataFrame:
+    """Several findings from the same one-row aggregate, which is computed once."""
+    return agg_row.select(F.inline(F.array(*rows)))
+
+
 def finding(agg_row: DataFrame, check: str, table: str | None, subject: str | None,
             n: Column, severity: Column | None = None, observed: Column | None = None) -> DataFrame:
     """Project a one-row aggregate into a finding row."""
-    sev = severity if severity is not None else error_if_any(n)
-    return agg_row.select(
-        F.lit(check).cast("string").alias("check"),
-        F.lit(table).cast("string").alias("table_name"),
-        F.lit(subject).cast("string").alias("subject"),
-        sev.cast("string").alias("severity"),
-        n.cast("long").alias("n"),
-        (observed if observed is not None else F.lit(None)).cast("double").alias("observed"),
-    )
+    return findings(agg_row, [finding_row(check, table, subject, n, severity, observed)])
 
 
-def findings_of(agg_row: DataFrame, check: str, table: str, counts: dict[str, Column]) -> DataFrame:
-    """One finding per subject from the same one-row aggregate, so its table is read once."""
-    rows = [F.struct(F.lit(check).alias("check"), F.lit(table).alias("table_name"), F.lit(subject).alias("subject"),
-                     error_if_any(n).alias("severity"), n.cast("long").alias("n"), F.lit(None).cast("double").alias("observed"))
-            for subject, n in counts.items()]
-    return agg_row.select(F.inline(F.array(*rows)))
+class RowRules(NamedTuple):
+    """Checks of one table that need each row alone: aggregates by name, and findings made of them."""
+
+    table: str
+    aggregates: dict[str, Column]
+    findings: list[Column]
+
+
+def row_check(rules: Callable[[str], list[RowRules]]) -> Callable[..., DataFrame]:
+    """Turn a function that lists row rules into a check of a dataset.
+
+    The rules stay at hand as ``rules``, so that a suite can collect those of
+    all its checks and read each table once.
+    """
+
+    @wraps(rules)
+    def check(tables: dict[str, DataFrame], check: str = rules.__name__) -> DataFrame:
+        return union_all(evaluate(tables, rules(check)), next((df.sparkSession for df in tables.values()), None))
+
+    check.rules = rules
+    return check
+
+
+def evaluate(tables: dict[str, DataFrame], rules: list[RowRules]) -> list[DataFrame]:
+    """The findings of all rules, with one aggregate for each table that is there."""
+    frames = []
+    for table in dict.fromkeys(rule.table for rule in rules if rule.table in tables):
+        own = [rule for rule in rules if rule.table == table]
+        aggregates = {name: value for rule in own for name, value in rule.aggregates.items()}
+        frames.append(findings(tables[table].agg(*[value.alias(name) for name, value in aggregates.items()]), [row for rule in own for row in rule.findings]))
+    return frames
 
 
 def union_all(frames: list[DataFrame], spark: SparkSession | None = None, schema: T.StructType = FINDING_SCHEMA) -> DataFrame:
