@@ -4,8 +4,9 @@ Both jobs read Parquet files as they land in a folder and process each
 micro-batch with ``foreachBatch``. Exactly-once results come from two rules:
 
 * every attempt at batch ``b`` writes to a folder of its own below the one of
-  ``b``, and :func:`read_batches` reads the last attempt at each batch, so a
-  batch replayed after a failure counts once and no file is ever deleted; and
+  ``b`` and is then noted in a small log. Readers take the last attempt that
+  the log has for each batch, so a batch replayed after a failure counts once
+  and no file is ever deleted; and
 * the rows already seen are a table of row hashes written by earlier
   batches, partitioned by claim month, not state held in executor memory.
   Judging a batch reads only the months it touches, and the table grows
@@ -36,8 +37,9 @@ REASONS = ["duplicate", "unknown_member", "bad_amount", "future_date", "stale_da
 
 
 def row_hash(cols: list[str]) -> F.Column:
-    """SHA-256 of the row's values, NULLs included, so equal rows share one hash."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+    """128 bits of the row's values, NULLs included, so equal rows share one hash."""
+    values = [*cols, *[F.col(c).isNull() for c in cols]]
+    return F.concat_ws("-", F.hex(F.xxhash64(F.lit(1), *values)), F.hex(F.xxhash64(F.lit(2), *values)))
 
 
 def _month(col: F.Column) -> F.Column:
@@ -45,25 +47,38 @@ def _month(col: F.Column) -> F.Column:
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Write one batch of a table beside any earlier attempt at the same batch."""
-    rows.write.partitionBy(*partitions).parquet(f"{path}/batch_id={batch_id}/attempt={time.time_ns()}")
+    """Write one batch of a table beside any earlier attempt at the same batch, and note that it is finished."""
+    attempt = time.time_ns()
+    rows.write.partitionBy(*partitions).parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
+    note = rows.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt long")
+    note.coalesce(1).write.mode("append").parquet(f"{path}/_finished")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The last attempt at each batch of a table; ``schema`` includes ``batch_id``."""
-    rows = spark.read.schema(f"{schema}, attempt long").parquet(path)
-    last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(last, ["batch_id", "attempt"], "left_semi").select(*[c for c in rows.columns if c != "attempt"])
-
-
-def _read_prior(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (a replayed batch ignores its own earlier output)."""
+def finished_batches(spark: SparkSession, path: str) -> DataFrame:
+    """(batch_id, attempt): the last finished attempt at each batch, one short row for each."""
+    schema = "batch_id long, attempt long"
     try:
-        return read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
+        notes = spark.read.schema(schema).parquet(f"{path}/_finished")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        notes = spark.createDataFrame([], schema)
+    return notes.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The last finished attempt at each batch of a table; ``schema`` includes ``batch_id``."""
+    rows = spark.read.schema(f"{schema}, attempt long").parquet(path)
+    return rows.join(finished_batches(spark, path), ["batch_id", "attempt"], "left_semi").select(*[c for c in rows.columns if c != "attempt"])
+
+
+def _last_batch(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """What the last finished batch wrote, or the last one before ``before``; only its files are read."""
+    done = finished_batches(spark, path)
+    last = (done if before is None else done.where(F.col("batch_id") < before)).orderBy(F.desc("batch_id")).first()
+    if last is None:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={last['batch_id']}/attempt={last['attempt']}")
 
 
 SEEN_SCHEMA = "h string, month string, batch_id long"
@@ -77,13 +92,18 @@ def new_copies(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     spark = batch.sparkSession
     rows = batch.groupBy(*CLAIM_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")) \
         .withColumn("h", row_hash(CLAIM_COLUMNS)).withColumn("month", _month(F.col("claim_date")))
-    seen = _read_prior(spark, seen_path, batch_id, SEEN_SCHEMA).select("h", "month").distinct() \
-        .withColumn("_seen", F.lit(True))
+    if finished_batches(spark, seen_path).where(F.col("batch_id") < batch_id).isEmpty():
+        return rows.withColumn("_seen", F.lit(False))
+    # A batch spans few months, and the history is stored by month.
+    months = [r["month"] for r in batch.select(_month(F.col("claim_date")).alias("month")).distinct().collect()]
+    seen = (read_batches(spark, seen_path, SEEN_SCHEMA).where(F.col("month").isin(months) & (F.col("batch_id") < batch_id))
+            .select("h", "month").distinct().withColumn("_seen", F.lit(True)))
     return rows.join(seen, ["month", "h"], "left").withColumn("_seen", F.coalesce("_seen", F.lit(False)))
 
 
 def _write_seen(rows: DataFrame, seen_path: str, batch_id: int) -> None:
-    write_batch(rows.where(~F.col("_seen")).select("h", "month"), seen_path, batch_id, "month")
+    # Few files for each month, and several where a month is large.
+    write_batch(rows.where(~F.col("_seen")).select("h", "month").hint("rebalance", "month"), seen_path, batch_id, "month")
 
 
 def judge_claims(rows: DataFrame, members: DataFrame, ref=REF_DATE) -> DataFrame:
@@ -142,6 +162,9 @@ def validate_claim_stream(stream: DataFrame, members: DataFrame, out_dir: str, r
     query.awaitTermination()
 
 
+TOTALS_SCHEMA = "claim_date date, insurance_id long, claim_count long, claim_total decimal(22,2)"
+
+
 def claim_totals_stream(stream: DataFrame, out_dir: str) -> None:
     """Keep (claim_date, insurance_id) counts and totals of distinct rows up to date, batch by batch.
 
@@ -152,16 +175,12 @@ def claim_totals_stream(stream: DataFrame, out_dir: str) -> None:
     seen_path = f"{out_dir}/seen"
     totals_path = f"{out_dir}/totals"
     spark = stream.sparkSession
-    schema = "claim_date date, insurance_id long, claim_count long, claim_total decimal(22,2), batch_id long"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = new_copies(batch, seen_path, batch_id).persist()
         fresh = rows.where(~F.col("_seen")).groupBy("claim_date", "insurance_id").agg(
             F.count(F.lit(1)).alias("claim_count"), F.sum("amount").cast("decimal(22,2)").alias("claim_total"))
-        prior = _read_prior(spark, totals_path, batch_id, schema)
-        last = prior.agg(F.max("batch_id")).first()[0]
-        before = prior.where(F.col("batch_id") == last).drop("batch_id") if last is not None else \
-            spark.createDataFrame([], schema).drop("batch_id")
+        before = _last_batch(spark, totals_path, TOTALS_SCHEMA, batch_id)
         merged = before.unionByName(fresh).groupBy("claim_date", "insurance_id").agg(
             F.sum("claim_count").cast("long").alias("claim_count"),
             F.sum("claim_total").cast("decimal(22,2)").alias("claim_total"))
@@ -176,24 +195,27 @@ def claim_totals_stream(stream: DataFrame, out_dir: str) -> None:
 
 def latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The totals table as of the last finished batch."""
-    schema = "claim_date date, insurance_id long, claim_count long, claim_total decimal(22,2), batch_id long"
-    totals = read_batches(spark, f"{out_dir}/totals", schema)
-    last = totals.agg(F.max("batch_id")).first()[0]
-    return totals.where(F.col("batch_id") == last).drop("batch_id")
+    return _last_batch(spark, f"{out_dir}/totals", TOTALS_SCHEMA)
 
 
-def stream_validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the claims table read as a stream; one verdict per delivered row."""
+def stream_validate_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the claims table read as a stream; one verdict per delivered row.
+
+    Called again with the same ``out_dir``, it goes on where it stopped.
+    """
     members = read_table(spark, data_dir, "members")
-    out = work_dir(spark, "claims-stream")
+    out = out_dir or work_dir(spark, "claims-stream")
     validate_claim_stream(stream_claims(spark, f"{data_dir}/[c]laims.parquet"), members, out)
     return read_batches(spark, f"{out}/verdicts", "claim_id long, accepted boolean, reason string, batch_id long") \
         .drop("batch_id")
 
 
-def stream_claim_totals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running claim counts and totals per claim day and insurer over the claims stream."""
-    out = work_dir(spark, "claim-totals-stream")
+def stream_claim_totals_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running claim counts and totals per claim day and insurer over the claims stream.
+
+    Called again with the same ``out_dir``, it goes on where it stopped.
+    """
+    out = out_dir or work_dir(spark, "claim-totals-stream")
     claim_totals_stream(stream_claims(spark, f"{data_dir}/[c]laims.parquet"), out)
     return latest_totals(spark, out)
 

@@ -13,7 +13,7 @@ from carecohort.__main__ import main
 from carecohort.plans import generation
 from carecohort.functions.text import is_json
 from carecohort.sources.files import import_csv_dataset, reload_tables
-from carecohort.streaming.claims import read_batches, write_batch
+from carecohort.streaming.claims import read_batches, stream_claim_totals_by_day, write_batch
 
 
 def read(spark, folder, name):
@@ -85,3 +85,13 @@ def test_a_replayed_batch_counts_once(spark, tmp_path):
     for batch, rows in ((0, 3), (1, 2), (1, 2)):
         write_batch(spark.range(rows), str(tmp_path), batch)
     assert read_batches(spark, str(tmp_path), "id long, batch_id long").count() == 5
+
+
+def test_totals_go_on_over_several_batches(spark, small_dir, tmp_path):
+    claims = read(spark, small_dir, "claims")
+    for part in range(3):  # the last delivery repeats rows of the first
+        claims.where(F.col("claim_id") % 2 == part % 2).repartition(1).write.mode("append").parquet(str(tmp_path / "claims.parquet"))
+        if part:
+            found = stream_claim_totals_by_day(spark, str(tmp_path), str(tmp_path / "out"))
+    wanted = claims.distinct().groupBy("claim_date", "insurance_id").agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
+    assert found.count() == wanted.count() and found.select("claim_date", "insurance_id", "claim_count", "claim_total").exceptAll(wanted).isEmpty()
