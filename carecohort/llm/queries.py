@@ -34,9 +34,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def longer_texts_first() -> Column:
+    """Odds of a place in a sample: a text of 1,000 characters counts once, one of 30 half as much, one of 30,000 1.5 times."""
+    return F.greatest(F.log10(F.coalesce(F.length("text"), F.lit(0)) + 1) / 3, F.lit(0.1))
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A training mix of one and a half times the corpus, with sources weighted 3, 1, 2 in turn."""
-    return mix_sources(_table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, max_copies=2)
+    """A training mix of one and a half times the corpus, with sources weighted 3, 1, 2 in turn and long texts preferred."""
+    return mix_sources(_table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, max_copies=2, preference=longer_texts_first())
 
 
 def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -347,3 +347,10 @@ def test_rows_that_share_an_id_keep_their_own_lines(spark):
     cleaned = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"] or 0, r["text"] or "", r["sources"]) for r in cleaned) == sorted(
         [(1, passage, []), (2, alone[0], [1]), (2, "\n".join(alone[1:]), []), (2, "\n".join(alone[1:]), []), (0, f"{alone[0]} more", [1]), (0, "", [])])
+
+
+def test_documents_are_sampled_at_their_own_rates(spark):
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text"), F.lit("s").alias("source"), (F.col("id") % 3).alias("kind"))
+    mix = mix_sources(docs, share=0.5, preference=F.element_at(F.array(F.lit(0.4), F.lit(1.0), F.lit(1.6)), (F.col("kind") + 1).cast("int")))
+    found = {r["kind"]: r["rate"] for r in mix.groupBy((F.col("doc_id") % 3).alias("kind")).agg(F.avg("copies").alias("rate")).collect()}
+    assert found == {0: pytest.approx(0.2, abs=0.04), 1: pytest.approx(0.5, abs=0.04), 2: pytest.approx(0.8, abs=0.04)}
