@@ -17,7 +17,7 @@ from carecohort.llm.decontaminate import find_leaks
 from carecohort.llm.language import identify_languages, train_languages
 from carecohort.llm.mixing import mix_sources, take_mix
 from carecohort.llm.near import find_near_duplicates
-from carecohort.llm.queries import TOKENIZER
+from carecohort.llm.queries import TOKENIZER, longer_texts_first
 from carecohort.llm.tables import stored, whole_row
 from carecohort.llm.tokens import read_tokens, write_tokens
 from carecohort.session import work_dir
@@ -52,8 +52,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents so that sources weigh 3, 1, 2 in turn, some of them twice and some not at all."""
-    return take_mix(docs, mix_sources(docs, weights=(3, 1, 2), share=1.5, max_copies=2))
+    """Take documents so that sources weigh 3, 1, 2 in turn, some of them twice and some, rather the short ones, not at all."""
+    return take_mix(docs, mix_sources(docs, weights=(3, 1, 2), share=1.5, max_copies=2, preference=longer_texts_first()))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
