@@ -27,6 +27,9 @@ STRETCHES = [1 << k for k in range(10)]
 # Stretches of each length that are measured in one text, and texts that a bound needs.
 PER_TEXT, FEWEST = 8, 20
 
+# Room above the longest code of the held-out texts: among many more texts some are longer still.
+MARGIN = 1.3
+
 
 class ByteContexts:
     """Frozen prediction by partial matching over bytes, for several languages at once.
@@ -168,7 +171,7 @@ def code_bounds(model: ByteContexts, held_out: dict[str, list[bytes]]) -> dict[s
                       for at in np.unique(np.linspace(0, len(text) - size, PER_TEXT, dtype=np.int64)).tolist()]
             if len({id(text) for text, _ in starts}) < FEWEST:
                 break
-            bounds[lang].append(max(float(model.code_lengths(text[at:at + size]).min()) / size for text, at in starts))
+            bounds[lang].append(MARGIN * max(float(model.code_lengths(text[at:at + size]).min()) / size for text, at in starts))
     return bounds
 
 
