@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from carecohort.llm import language, queries
-from carecohort.llm.decontaminate import find_leaks
+from carecohort.llm.decontaminate import Windows, find_leaks
 from carecohort.llm.exact import exact_duplicates
 from carecohort.llm.language import identify_languages, train_languages
 from carecohort.llm.lattice import PieceLattice, score_texts
 from carecohort.llm.lines import patience_blocks, remove_repeated_lines, shared_passages
 from carecohort.llm.mixing import mix_sources, take_mix
 from carecohort.llm.near import components, find_near_duplicates
-from carecohort.llm.quality import score_quality, train_quality
+from carecohort.llm.quality import ChunkNetwork, score_quality, train_quality
 from carecohort.llm.sharding import rendezvous_shard, shard_documents
 from carecohort.llm.tokens import read_document, read_tokens, write_tokens
+from carecohort.llm.words import ALPHANUMERIC, hash_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, shard int"
 WORDS = ["thing", "river", "stone", "green", "walks", "under", "seven", "clock", "paper", "north", "sound", "table"]
@@ -248,6 +249,35 @@ def test_language_and_quality_on_held_out_documents(spark, docs, empty, medium_d
     assert score_quality(docs, model).filter("score between 0 and 1").count() == docs.count() and score_quality(empty, model).count() == 0
 
 
+@pytest.mark.parametrize("name", ["channels", "filters", "offsets", "output", "bias"])
+def test_quality_network_learns_along_the_slope_of_its_loss(texts, name):
+    network = ChunkNetwork()
+    text = texts[1].encode()
+
+    def loss() -> float:
+        return -np.log(network.score(text))
+
+    slope = network.slopes(text, 1)[name]
+    steepness = float((slope ** 2).sum())
+    step = 0.002 / steepness ** 0.5
+    value = network.weights[name].copy()
+    network.weights[name] = (value + step * slope).astype(np.float32)
+    above = loss()
+    network.weights[name] = (value - step * slope).astype(np.float32)
+    assert steepness > 0 and (above - loss()) / (2 * step) == pytest.approx(steepness, rel=0.05)
+
+
+def test_windows_of_many_items_share_their_place():
+    """Made-up items that begin alike: the common window names all of them, the others one each."""
+    start = " ".join(WORDS[:10])
+    windows = Windows([(f"i{k}", f"{start} number{k} and more".encode()) for k in range(2_000)] + [("short", b"river")], 10)
+    text = f"here {start} ends".encode()
+    hit, items = windows.search(text, *hash_words(text, ALPHANUMERIC))
+    assert hit.tolist() == [False] + [True] * 10 + [False] and len(items) == 2_001
+    text = f"{' '.join(WORDS[2:10])} number7 and".encode()
+    assert windows.search(text, *hash_words(text, ALPHANUMERIC))[1] == {"i7"}
+
+
 def test_patience_blocks_are_common_runs():
     assert patience_blocks([1, 2, 3, 9, 4, 5], [7, 1, 2, 3, 4, 5, 8]) == [(0, 1, 3), (4, 4, 2)]
     assert patience_blocks([], [1]) == [] and patience_blocks([1, 1], [1, 1]) == []
