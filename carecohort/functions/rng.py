@@ -126,25 +126,47 @@ def poisson_fixed(u: Column, mean: float) -> Column:
 
 
 def poisson(u: Column, mean: Column) -> Column:
-    """Poisson draw for a per-row mean (inverse CDF folded over k).
+    """Poisson draw for a per-row mean, in a number of steps that doesn't grow with it.
 
-    The fold runs over ten standard deviations to both sides of the mean,
-    beyond which the remaining probability is negligible. Its first term
-    comes from Stirling's series, so that large means don't underflow.
+    Means below 10 use the inverse CDF, folded over k until the remaining
+    probability is negligible. Larger means use transformed rejection
+    (Hoermann, 1993) on numbers derived from ``u``.
     """
     lam = mean.cast("double")
-    kmax = F.ceil(lam + F.lit(10.0) * F.sqrt(lam) + F.lit(10.0)).cast("int")
-    kmin = F.greatest(F.floor(lam - F.lit(10.0) * F.sqrt(lam)), F.lit(0)).cast("int")
-    k = F.greatest(kmin, F.lit(1)).cast("double")
-    log_factorial = k * F.log(k) - k + F.log(F.lit(2 * math.pi) * k) / 2 + 1 / (12 * k) - 1 / (360 * k * k * k)
-    p0 = F.when(kmin > 0, F.exp(k * F.log(lam) - lam - log_factorial)).otherwise(F.exp(-lam))
-    init = F.struct(kmin.alias("k"), p0.alias("p"), p0.alias("c"))
+    last = F.ceil(lam + F.lit(10.0) * F.sqrt(lam) + F.lit(10.0)).cast("int")
+    p0 = F.exp(-lam)
 
     def step(acc, i):
         p = acc["p"] * lam / i
         return F.when(acc["c"] < u, F.struct(i.alias("k"), p.alias("p"), (acc["c"] + p).alias("c"))).otherwise(acc)
 
-    return F.aggregate(F.sequence(kmin + 1, kmax), init, step, lambda acc: acc["k"])
+    small = F.aggregate(F.sequence(F.lit(1), last), F.struct(F.lit(0).alias("k"), p0.alias("p"), p0.alias("c")), step, lambda acc: acc["k"])
+    return F.when(lam < 10, small).when(lam >= 10, _poisson_by_rejection(u, lam))
+
+
+# A proposal is refused with a chance below 0.3, so that this many all fail about once in 10^20 draws.
+_PROPOSALS = 40
+
+
+def _poisson_by_rejection(u: Column, lam: Column) -> Column:
+    """The first accepted proposal from a curve that encloses the Poisson probabilities of ``lam`` >= 10."""
+    width = F.lit(0.931) + F.lit(2.53) * F.sqrt(lam)
+    tail = F.lit(0.02483) * width - F.lit(0.059)
+    height = F.lit(1.1239) + F.lit(1.1328) / (width - F.lit(3.4))
+
+    def propose(accepted, i):
+        side = uniform("poisson side", u, i) - F.lit(0.5)
+        edge = F.lit(0.5) - F.abs(side)
+        k = F.floor((F.lit(2.0) * tail / edge + width) * side + lam + F.lit(0.43))
+        n = k.cast("double") + 1
+        # Stirling's series of log k!, with n = k + 1.
+        log_factorial = (n - 0.5) * F.log(n) - n + F.lit(0.5 * math.log(2 * math.pi)) + 1 / (12 * n) - 1 / (360 * n * n * n)
+        bound = F.log(uniform("poisson height", u, i) * height / (tail / (edge * edge) + width))
+        fits = (k >= 0) & (bound <= k * F.log(lam) - lam - log_factorial)
+        return F.when(accepted.isNull() & fits, k.cast("int")).otherwise(accepted)
+
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(_PROPOSALS)), F.lit(None).cast("int"), propose)
+    return F.coalesce(found, F.round(lam).cast("int"))
 
 
 def normal_quantile(p: float) -> float:

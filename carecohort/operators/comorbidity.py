@@ -10,7 +10,9 @@ from carecohort.functions.names import match_form
 from carecohort.model import REF_DATE
 from carecohort.operators.conditions import match_rules
 from carecohort.operators.joins import bounded_broadcast
+from carecohort.operators.medians import medians_of_counts
 from carecohort.operators.prep import catalog_ids, distinct_rows
+from carecohort.session import cut_lineage
 
 PAIR = ["member_id", "condition_id"]
 
@@ -40,6 +42,43 @@ def comorbidity_pairs(members: DataFrame, member_conditions: DataFrame, conditio
                     F.when(spread > 0, (n * joint - a * b) / spread).alias("r")))
 
 
+def discover_comorbidity_rules(members: DataFrame, member_conditions: DataFrame, conditions: DataFrame) -> DataFrame:
+    """How often and how soon a condition follows one or two others, for all that do so at least once.
+
+    A member's date for a condition is the earliest diagnosis. Two triggers
+    count from the later of their dates. ``probability`` leaves out members who
+    had the target before. Unknown members and conditions and diagnoses
+    without a date are left out. All figures come from one table of counts per
+    triggers, target and delay, whose size depends on the catalog and the
+    period but not on the number of members.
+    """
+    people = members.select("member_id").distinct()
+    known = bounded_broadcast(conditions.select("condition_id").distinct())
+    onset = (member_conditions.where("diagnostic_date IS NOT NULL").join(known, "condition_id", "left_semi")
+             .groupBy(*PAIR).agg(F.min("diagnostic_date").alias("onset")).join(people, "member_id", "left_semi"))
+    held = onset.groupBy("member_id").agg(F.array_sort(F.collect_list(F.struct("condition_id", "onset"))).alias("held"))
+    # A condition paired with itself is a single trigger; a target that is a trigger itself counts the matching members.
+    delay = F.datediff("target.onset", F.greatest("a.onset", "b.onset"))
+    is_trigger = F.col("target.condition_id").isin(F.col("a.condition_id"), F.col("b.condition_id"))
+    counts = cut_lineage(
+        held.select(F.posexplode("held").alias("i", "a"), "held")
+        .select("a", F.explode(F.expr("slice(held, i + 1, size(held))")).alias("b"), "held")
+        .select("a", "b", F.explode("held").alias("target"))
+        .groupBy(F.col("a.condition_id").alias("a"), F.col("b.condition_id").alias("b"), F.col("target.condition_id").alias("target"),
+                 F.when(~is_trigger, delay).alias("delay")).agg(F.count(F.lit(1)).alias("n")))
+    rule = ["a", "b", "target"]
+    matches = counts.where("target = a").groupBy("a", "b").agg(F.sum("n").alias("matched"))
+    holders = matches.where("a = b").select(F.col("a").alias("target"), F.col("matched").alias("holders"))
+    after = counts.where("delay >= 0")
+    followed = after.groupBy(*rule).agg(F.sum("n").alias("followed"), F.min("delay").alias("delay_min"), F.max("delay").alias("delay_max"))
+    preceded = counts.where("delay < 0").groupBy(*rule).agg(F.sum("n").alias("preceded"))
+    return (followed.join(preceded, rule, "left").fillna(0, ["preceded"]).join(medians_of_counts(after, rule, "delay"), rule)
+            .join(matches, ["a", "b"]).join(holders, "target").join(F.broadcast(people.agg(F.count(F.lit(1)).alias("members"))))
+            .select(F.col("a").alias("trigger_a"), F.when(F.col("a") != F.col("b"), F.col("b")).alias("trigger_b"), "target",
+                    "matched", "followed", "preceded", (F.col("followed") / (F.col("matched") - F.col("preceded"))).alias("probability"),
+                    (F.col("holders") / F.col("members")).alias("base_rate"), "delay_min", F.col("median").alias("delay_median"), "delay_max"))
+
+
 def _triggers(rules: DataFrame, conditions: DataFrame) -> DataFrame:
     """(rule_order, trigger_id) per trigger of every rule; NULL for names the catalog lacks."""
     return (rules.select("rule_order", F.explode("triggers").alias("name"))

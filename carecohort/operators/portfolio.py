@@ -159,3 +159,25 @@ def claim_amount_fit_by_type(claims: DataFrame, claim_types: DataFrame) -> DataF
                     F.exp("mu").alias("expected_median"),
                     F.when(known & (n > 0), F.col("central") / n).alias("central_share"),
                     F.when(known, F.coalesce("outside", F.lit(0))).cast("long").alias("out_of_range")))
+
+
+def inpatient_readmissions(claims: DataFrame, members: DataFrame, claim_types: DataFrame, first: str = "2023-01-01",
+                           last: str = "2023-12-01", within_days: int = 30) -> DataFrame:
+    """How many inpatient stays from ``first`` to ``last`` are followed by another of the same member, per insurer.
+
+    All inpatient claims of a member on one day are one stay, so a member with
+    very many claims still has at most one row a day. The next stay may lie
+    after ``last``. Members without an insurer and unknown members form the
+    NULL insurer.
+    """
+    inpatient = claim_types.where(match_form(F.col("claim_type")) == "inpatient").select("claim_id")
+    stays = (claims.where("claim_date IS NOT NULL").select("claim_id", "member_id", "claim_date")
+             .join(inpatient, "claim_id", "left_semi").select("member_id", "claim_date").distinct())
+    following = F.lead("claim_date").over(Window.partitionBy("member_id").orderBy("claim_date"))
+    per_member = (stays.withColumn("again", F.coalesce(F.datediff(following, "claim_date") <= within_days, F.lit(False)))
+                  .where(F.col("claim_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+                  .groupBy("member_id").agg(F.count(F.lit(1)).alias("stays"), F.count_if("again").alias("readmitted")))
+    return (per_member.join(distinct_rows(members, "member_id", "insurance_id"), "member_id", "left").groupBy("insurance_id")
+            .agg(F.sum("stays").alias("stays"), F.count(F.lit(1)).alias("patients"), F.sum("readmitted").alias("readmitted"),
+                 F.count_if(F.col("readmitted") > 0).alias("readmitted_patients"))
+            .withColumn("rate", F.col("readmitted") / F.col("stays")))

@@ -25,6 +25,29 @@ SELECT condition_a, condition_b, a.holders AS holders_a, b.holders AS holders_b,
 FROM pairs JOIN holders a ON a.condition_id = condition_a JOIN holders b ON b.condition_id = condition_b CROSS JOIN n
 """
 
+
+def discover_comorbidity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.discover_comorbidity_rules(**read_tables(spark, data_dir, ["members", "member_conditions", "conditions"]))
+
+
+DISCOVER_COMORBIDITY_RULES_SQL = """
+WITH held AS (SELECT member_id, condition_id, min(diagnostic_date) AS onset FROM member_conditions
+              WHERE member_id IN (SELECT member_id FROM members) AND condition_id IN (SELECT condition_id FROM conditions) GROUP BY ALL),
+triggers AS (SELECT member_id, condition_id AS a, NULL AS b, onset FROM held
+  UNION ALL SELECT x.member_id, x.condition_id, y.condition_id, greatest(x.onset, y.onset)
+  FROM held x JOIN held y ON x.member_id = y.member_id AND x.condition_id < y.condition_id),
+matches AS (SELECT a, b, count(*) AS matched FROM triggers GROUP BY ALL),
+delays AS (SELECT a, b, condition_id AS target, held.onset - triggers.onset AS delay FROM triggers JOIN held USING (member_id)
+           WHERE condition_id <> a AND condition_id IS DISTINCT FROM b),
+found AS (SELECT a, b, target, count(*) FILTER (delay >= 0) AS followed, count(*) FILTER (delay < 0) AS preceded,
+            min(delay) FILTER (delay >= 0) AS delay_min, median(delay) FILTER (delay >= 0) AS delay_median,
+            max(delay) FILTER (delay >= 0) AS delay_max FROM delays GROUP BY ALL)
+SELECT f.a AS trigger_a, f.b AS trigger_b, target, matched, followed, preceded, followed / (matched - preceded) AS probability,
+  (SELECT count(*) FROM held WHERE condition_id = target) / (SELECT count(DISTINCT member_id) FROM members) AS base_rate,
+  delay_min, delay_median, delay_max
+FROM found f JOIN matches m ON f.a = m.a AND f.b IS NOT DISTINCT FROM m.b WHERE followed > 0
+"""
+
 _FOLLOWUP_TABLES = ["members", "member_conditions", "conditions"]
 
 

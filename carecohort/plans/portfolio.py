@@ -95,3 +95,20 @@ SELECT claim_type, count(amount) AS claims, count(amount) / (SELECT count(*) FRO
   CASE WHEN any_value(weight) IS NOT NULL THEN count(*) FILTER (amount < lo OR amount > hi) END AS out_of_range
 FROM model LEFT JOIN typed USING (claim_type) GROUP BY claim_type
 """
+
+
+def inpatient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.inpatient_readmissions(**read_tables(spark, data_dir, ["claims", "members", "claim_types"]))
+
+
+INPATIENT_READMISSIONS_SQL = """
+WITH stays AS (SELECT DISTINCT member_id, claim_date FROM claims JOIN claim_types USING (claim_id)
+               WHERE regexp_replace(lower(claim_type), '[^a-z0-9]', '', 'g') = 'inpatient'),
+counted AS (
+  SELECT s.member_id, CAST(EXISTS (SELECT 1 FROM stays later WHERE later.member_id = s.member_id
+    AND later.claim_date BETWEEN s.claim_date + 1 AND s.claim_date + 30) AS INT) AS again
+  FROM stays s WHERE claim_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-01')
+SELECT insurance_id, count(*) AS stays, count(DISTINCT member_id) AS patients, sum(again) AS readmitted,
+  count(DISTINCT member_id) FILTER (again = 1) AS readmitted_patients, avg(again) AS rate
+FROM counted LEFT JOIN (SELECT DISTINCT * FROM members) USING (member_id) GROUP BY insurance_id
+"""

@@ -57,6 +57,16 @@ def test_poisson_per_row_mean(keys):
     assert zero == 0
 
 
+@pytest.mark.parametrize("mean", [0.1, 9.9, 10.0, 40.0, 1_000.0, 1_000_000.0])
+def test_poisson_mean_and_variance_for_any_mean(keys, mean):
+    n = 40_000
+    draws = keys.where(F.col("member_id") <= n).select(poisson(uniform("any", "member_id"), F.lit(mean)).alias("k"))
+    row = draws.agg(F.count("k").alias("n"), F.avg("k").alias("m"), F.var_samp("k").alias("v"), F.skewness("k").alias("s")).first()
+    assert row.n > 0.9 * n and abs(row.m - mean) < 4.5 * (mean / row.n) ** 0.5
+    assert abs(row.v - mean) < 4.5 * ((2 * mean ** 2 + mean) / row.n) ** 0.5
+    assert abs(row.s - mean ** -0.5) < 0.1
+
+
 def test_weighted_choice_shares(spark, keys):
     weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 2.0), ("z", 0.0)], "v string, w double")
     got = weighted_choice(keys, ["member_id"], weights, "v", "w", "pick", "wc")
