@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carecohort.model import CLAIM_TYPES
 from carecohort.operators import portfolio as P
+from carecohort.operators.deliveries import split_by_insurer
+from carecohort.session import work_dir
 from carecohort.sources.tables import read_tables
 
 
@@ -112,3 +114,32 @@ SELECT insurance_id, count(*) AS stays, count(DISTINCT member_id) AS patients, s
   count(DISTINCT member_id) FILTER (again = 1) AS readmitted_patients, avg(again) AS rate
 FROM counted LEFT JOIN (SELECT DISTINCT * FROM members) USING (member_id) GROUP BY insurance_id
 """
+
+
+def split_dataset_by_insurer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sizes of the datasets that each insurer gets; writes them below ``out_dir``."""
+    return split_by_insurer(**read_tables(spark, data_dir), out_dir=out_dir or work_dir(spark, "insurers"))
+
+
+SPLIT_DATASET_BY_INSURER_SQL = """
+WITH i AS (SELECT DISTINCT insurance_id FROM insurers),
+t AS (SELECT unnest(['insurers', 'plans', 'facilities', 'conditions', 'enrollments', 'members', 'member_conditions', 'claims']) AS table_name),
+p AS (SELECT DISTINCT * FROM plans),
+m AS (SELECT DISTINCT * FROM members WHERE insurance_id IN (SELECT insurance_id FROM i)),
+e AS (SELECT DISTINCT enrollment_id, m.insurance_id FROM m JOIN enrollments USING (enrollment_id) JOIN p USING (plan_id) WHERE p.insurance_id = m.insurance_id),
+sizes AS (
+  SELECT insurance_id, 'insurers' AS table_name, 1 AS n, 0 AS lost FROM i
+  UNION ALL SELECT insurance_id, 'plans', count(*), 0 FROM p GROUP BY 1
+  UNION ALL SELECT insurance_id, 'facilities', count(DISTINCT facility_id), 0 FROM m JOIN facilities USING (facility_id) GROUP BY 1
+  UNION ALL SELECT insurance_id, 'conditions', (SELECT count(DISTINCT condition_id) FROM conditions), 0 FROM i
+  UNION ALL SELECT insurance_id, 'enrollments', count(*), 0 FROM e GROUP BY 1
+  UNION ALL SELECT m.insurance_id, 'members', count(*), count(*) FILTER (m.enrollment_id IS NOT NULL AND e.enrollment_id IS NULL)
+      + count(*) FILTER (facility_id NOT IN (SELECT facility_id FROM facilities))
+    FROM m LEFT JOIN e ON e.enrollment_id = m.enrollment_id AND e.insurance_id = m.insurance_id GROUP BY 1
+  UNION ALL SELECT insurance_id, 'member_conditions', count(*), 0 FROM (SELECT DISTINCT * FROM member_conditions) JOIN m USING (member_id)
+    WHERE condition_id IN (SELECT condition_id FROM conditions) GROUP BY 1
+  UNION ALL SELECT c.insurance_id, 'claims', count(*), 0 FROM (SELECT DISTINCT * FROM claims) c
+    JOIN m ON m.member_id = c.member_id AND m.insurance_id = c.insurance_id GROUP BY 1)
+SELECT insurance_id, table_name, coalesce(n, 0) AS row_count, coalesce(lost, 0) AS blanked
+FROM i CROSS JOIN t LEFT JOIN sizes USING (insurance_id, table_name)
+"""
