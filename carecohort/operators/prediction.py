@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,4 +64,5 @@ def predict_claimants(day: dt.date, members: DataFrame, enrollments: DataFrame,
     if share in (None, 0.0, 1.0):
         return now.select("member_id", F.lit(share or 0.0).alias("probability"))
     model = LogisticRegression(featuresCol="signs", labelCol="filed", regParam=1e-4, maxIter=50).fit(lessons)
-    return model.transform(signs.transform(now)).select("member_id", vector_to_array("probability")[1].alias("probability"))
+    score = sum((F.lit(float(weight)) * F.col(sign) for sign, weight in zip(SIGNS, model.coefficients)), F.lit(float(model.intercept)))
+    return now.select("member_id", (1 / (1 + F.exp(-score))).alias("probability"))
