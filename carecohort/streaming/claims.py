@@ -127,12 +127,15 @@ def judge_claims(rows: DataFrame, members: DataFrame, ref=REF_DATE) -> DataFrame
     return copies.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
-def stream_claims(spark: SparkSession, source_dir: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_claims(spark: SparkSession, source_dir: str, glob: str | None = None, bytes_per_batch: int = 4 << 30) -> DataFrame:
     """A streaming DataFrame of claim files landing in ``source_dir``, which may be a pattern.
 
     Given as a pattern, a single file and a folder of files read the same.
+    A batch takes all files that have landed, up to ``bytes_per_batch``: each batch
+    compares its rows with those of earlier ones, so many small batches would cost
+    far more than their rows.
     """
-    reader = spark.readStream.schema(contract_schema("claims")).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(contract_schema("claims")).option("maxBytesPerTrigger", bytes_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source_dir)
