@@ -13,7 +13,7 @@ from carecohort.__main__ import main
 from carecohort.plans import generation
 from carecohort.functions.text import is_json
 from carecohort.sources.files import import_csv_dataset, reload_tables
-from carecohort.streaming.claims import finished_batches, read_batches, stream_claim_totals_by_day, write_batch
+from carecohort.streaming.claims import finished_batches, read_batches, stream_claim_totals_by_day, stream_validate_claims, write_batch
 
 
 def read(spark, folder, name):
@@ -97,7 +97,7 @@ def test_totals_go_on_over_several_batches(spark, small_dir, tmp_path):
     assert found.count() == wanted.count() and found.select("claim_date", "insurance_id", "claim_count", "claim_total").exceptAll(wanted).isEmpty()
 
 
-@pytest.mark.parametrize("job,table", [(stream_claim_totals_by_day, "totals")])
+@pytest.mark.parametrize("job,table", [(stream_claim_totals_by_day, "totals"), (stream_validate_claims, "verdicts")])
 def test_files_that_have_landed_share_a_batch(spark, small_dir, tmp_path, job, table):
     read(spark, small_dir, "members").write.parquet(str(tmp_path / "members.parquet"))
     read(spark, small_dir, "claims").repartition(4).write.parquet(str(tmp_path / "claims.parquet"))
