@@ -63,6 +63,15 @@ def test_quarantine_reasons(tables):
     assert passing_members == [1, 4]
 
 
+def test_quarantine_moves_no_row_whose_key_is_its_own(spark, tables):
+    many = spark.range(0, 4000, 1, 4).select(F.col("id").alias("claim_id"), F.lit(1).cast("long").alias("member_id"), F.lit(5).cast("decimal(12,2)").alias("amount"),
+                                             F.lit(D(2023, 5, 1)).alias("claim_date"), F.lit(1).cast("long").alias("insurance_id"), F.spark_partition_id().alias("read_in"))
+    passing, rejected = Q.quarantine(tables | {"claims": many.unionByName(many.where("claim_id = 7"))}, ["claims"])["claims"]
+    assert passing.count() == 4000 and [r.row_key for r in rejected.collect()] == ["7"]
+    mixed = passing.where("claim_id <> 7").groupBy(F.spark_partition_id()).agg(F.countDistinct("read_in").alias("n")).where("n > 1")
+    assert mixed.isEmpty()
+
+
 def test_dedupe_counts(tables):
     row = Q.dedupe_counts("claims", tables["claims"]).first()
     assert (row.rows_in, row.rows_out, row.dropped) == (4, 3, 1)
