@@ -18,9 +18,11 @@ from carecohort.operators import dimensions as D
 from carecohort.operators import enrollment as E
 from carecohort.operators import population as P
 from carecohort.operators.checks import validate_dataset
+from carecohort.operators.joins import bounded_broadcast
 from carecohort.operators.sampling import dense_ids
 from carecohort.functions.rng import uniform, uniform_int
 from carecohort.session import checkpoint_root, cut_lineage
+from carecohort.sources.files import save_table
 from carecohort.sources.tables import DATASET_TABLES, contract_columns, table_path
 
 KEY = "member_id"
@@ -34,7 +36,7 @@ def assign_facility(members: DataFrame, facilities: DataFrame, rate: float = M.F
     has = (uniform("facility_assigned", KEY, seed=seed) < F.lit(rate)) & F.lit(n_fac > 0)
     idx = F.when(has, uniform_int(1, max(n_fac, 1), uniform("facility_pick", KEY, seed=seed)))
     out = members.drop("facility_id").withColumn("_fidx", idx)
-    return out.join(numbered, "_fidx", "left").drop("_fidx")
+    return out.join(bounded_broadcast(numbered), "_fidx", "left").drop("_fidx")
 
 
 def generate_members(keys: DataFrame, tables: dict[str, DataFrame], seed: int = M.DEFAULT_SEED, ref=M.REF_DATE,
@@ -61,8 +63,8 @@ def generate_members(keys: DataFrame, tables: dict[str, DataFrame], seed: int =
     else:
         links = _conditions_by_risk(base, tables, seed, ref, model)
 
-    vitals = C.adjust_vitals(base, links, cond, seed=seed, model=model)
-    m = base.drop("blood_pressure", "heart_rate", "blood_oxygen").join(vitals, KEY, "inner")
+    others = tuple(c for c in base.columns if c not in {KEY, "blood_pressure", "heart_rate", "blood_oxygen"})
+    m = C.adjust_vitals(base, links, cond, seed=seed, model=model, keep=others)
     if "facilities" in tables:
         m = assign_facility(m, tables["facilities"], model.facility_rate, seed)
     else:
@@ -75,9 +77,9 @@ def generate_members(keys: DataFrame, tables: dict[str, DataFrame], seed: int =
 def _conditions_by_risk(members: DataFrame, tables: dict[str, DataFrame], seed: int, ref, model: M.PopulationModel) -> DataFrame:
     """Diagnoses drawn by age and risk profile, calibrated, and followed up by the comorbidity rules."""
     cond, rules = tables["conditions"], tables["comorbidity_rules"]
-    links = C.assign_conditions(members, cond, tables["condition_weights"], tables["risk_multipliers"], seed, ref, model)
+    links = C.assign_conditions(members, cond, tables["condition_weights"], tables["risk_multipliers"], seed, ref, model, keep=("dob",))
     # Drawn links feed calibration several times (counts, pools, kept rows), so they are cut first.
-    links = cut_lineage(C.diagnosis_dates(links, members, seed, ref))
+    links = cut_lineage(C.diagnosis_dates(links, None, seed, ref))
     _, links = C.calibrate_rate_ratio(members, links, cond, seed=seed, ref=ref, model=model)
     links = cut_lineage(links)
     # Both kinds of rules and their counts read the matches.
@@ -101,8 +103,7 @@ def generate_dataset(spark: SparkSession, tables: dict[str, DataFrame], n_member
     written: dict[str, DataFrame] = {}
 
     def save(name: str, df: DataFrame) -> DataFrame:
-        df.select(*contract_columns(name)).write.parquet(table_path(out_dir, name))
-        written[name] = spark.read.parquet(table_path(out_dir, name))
+        written[name] = save_table(df.select(*contract_columns(name)), out_dir, name)
         return written[name]
 
     save("insurers", insurers)

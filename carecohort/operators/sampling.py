@@ -6,10 +6,13 @@ only on the seed, the stream name and its key.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carecohort.functions.rng import uniform
+from carecohort.functions.rng import uniform, uniform_of_hash
 from carecohort.model import DEFAULT_SEED
 from carecohort.session import checkpoint_root, cut_lineage
 
@@ -125,16 +128,32 @@ def weighted_sample_k(df: DataFrame, key: str, k_col: str, items_col: str, out_c
                       seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw min(k, positive items) distinct items per row without replacement, by weight.
 
-    ``items_col`` is an array of struct(id, weight). Each item gets the key
+    ``items_col`` is an array of struct(id long, weight). Each item gets the key
     -ln(u) / weight (Efraimidis and Spirakis, 2006) and the k smallest keys
     win, which is the same law as drawing one by one and renormalizing. The
     work stays inside each row: no shuffle.
     """
-    keyed = F.transform(
-        F.filter(F.col(items_col), lambda it: it["weight"] > 0),
-        lambda it: F.struct((-F.log(uniform(stream, F.col(key), it["id"], seed=seed)) / it["weight"]).alias("rk"),
-                            it["id"].alias("id")))
-    chosen = F.slice(F.sort_array(keyed), 1, F.greatest(F.col(k_col).cast("int"), F.lit(0)))
-    return (df.where(F.col(k_col) > 0)
-            .select("*", F.explode(chosen).alias("_pick"))
-            .withColumn(out_col, F.col("_pick")["id"]).drop("_pick"))
+    items = F.col(items_col)
+    chosen = F.arrow_udf(_smallest_keys, "array<long>")(
+        F.xxhash64(F.lit(f"{seed}:{stream}"), F.col(key)), F.col(k_col).cast("int"),
+        items["id"].cast("array<long>"), items["weight"].cast("array<double>"))
+    return df.where(F.col(k_col) > 0).select("*", F.explode(chosen).alias(out_col))
+
+
+def _smallest_keys(hashes: pa.Array, k: pa.Array, ids: pa.Array, weights: pa.Array) -> pa.Array:
+    """Per row, the ids of its ``k`` smallest keys in ascending order of the key."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    listed = np.arange(sizes.max(initial=0)) < sizes[:, None]
+    item = np.zeros(listed.shape, np.int64)
+    item[listed] = pc.fill_null(ids.flatten(), 0).to_numpy(zero_copy_only=False)
+    weight = np.zeros(listed.shape)
+    weight[listed] = pc.fill_null(weights.flatten(), 0).to_numpy(zero_copy_only=False)
+    u = uniform_of_hash(hashes.to_numpy(zero_copy_only=False).view(np.uint64)[:, None], item)
+    keys = np.divide(-np.log(u), weight, out=np.full(listed.shape, np.inf), where=weight > 0)
+    taken = np.minimum(k.to_numpy(zero_copy_only=False), (weight > 0).sum(axis=1))
+    most = int(taken.max(initial=0))
+    if most < listed.shape[1]:  # only the smallest keys need an order
+        smallest = np.argpartition(keys, most, axis=1)[:, :most]
+        keys, item = np.take_along_axis(keys, smallest, axis=1), np.take_along_axis(item, smallest, axis=1)
+    picked = np.take_along_axis(item, np.argsort(keys, axis=1)[:, :most], axis=1)[np.arange(most) < taken[:, None]]
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(taken)]).astype(np.int32), picked)

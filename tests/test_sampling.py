@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from carecohort.functions.rng import poisson, poisson_fixed, std_normal, uniform
+from carecohort.functions.rng import poisson, poisson_fixed, std_normal, uniform, uniform_of_hash
 from carecohort.operators.sampling import dense_ids, quota_sample, sample_rows, weighted_choice, weighted_sample_k
 
 N = 200_000
@@ -112,6 +112,23 @@ def test_weighted_sample_k_caps_at_positive_items(spark):
     assert [(r.member_id, r.item) for r in got] == [(1, 7)]
 
 
+def test_draws_inside_tasks_equal_column_draws(spark):
+    rows = (spark.range(-500, 500).select("id", (F.col("id") * 7_919_000_000_003).alias("item"))
+            .select("item", F.xxhash64(F.lit("5:s"), "id").alias("h"), uniform("s", "id", "item", seed=5).alias("u")).toPandas())
+    assert (uniform_of_hash(rows.h.to_numpy().view("uint64"), rows.item.to_numpy()) == rows.u).all()
+
+
+def test_weighted_sample_k_takes_the_smallest_keys(spark):
+    """Items of several lists, each with its own length, are ordered by -ln(u) / weight."""
+    df = spark.range(300).select(F.col("id").alias("member_id"), (F.col("id") % 5).cast("int").alias("k"), F.expr(
+        "transform(sequence(1, 1 + id % 9), i -> struct(i AS id, (i % 4) / 10D AS weight))").alias("items"))
+    got = {(r.member_id, r.item) for r in weighted_sample_k(df, "member_id", "k", "items", "item", "ws", 3).collect()}
+    keyed = (df.select("member_id", "k", F.explode("items").alias("i")).where("i.weight > 0")
+             .select("member_id", "k", "i.id", (-F.log(uniform("ws", "member_id", "i.id", seed=3)) / F.col("i.weight")).alias("key")))
+    wanted = {(m, i) for m, rows in keyed.toPandas().groupby("member_id") for i in rows.nsmallest(rows.k.iloc[0], "key").id}
+    assert got == wanted
+
+
 def test_quota_sample_is_exact_with_a_hot_group(spark):
     # One group holds a third of the rows; a NULL group is a group of its own.
     rows = [(i, "hot" if i % 3 == 0 else (None if i % 97 == 0 else f"g{i % 11}")) for i in range(1, 30_001)]
