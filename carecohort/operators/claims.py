@@ -10,6 +10,7 @@ from carecohort.functions.dates import age_years, claim_band
 from carecohort.functions.rng import by_group, categorical, clip, poisson, std_normal, uniform, uniform_int
 from carecohort.operators.prep import condition_counts, enrolled_members, exposure_window
 from carecohort.operators.sampling import dense_ids
+from carecohort.session import cut_lineage
 
 KEY = "member_id"
 
@@ -99,6 +100,7 @@ def generate_claims(members: DataFrame, enrollments: DataFrame, links: DataFrame
     exposed = exposure_window(claim_rate(pairs, counts, uplift, ref, M.CLAIM_RATE_LAST_AGES, model), ref)
     events = expand_events(exposed, KEY, "rate", seed)
     priced = claim_amounts(events, [KEY, "seq"], seed, model=model)
-    numbered = dense_ids(priced.select(KEY, "seq", "claim_date", "amount", "insurance_id"),
-                         [KEY, "claim_date", "seq"], "claim_id")
+    # Numbering reads its rows twice, to find the ranges and to sort them, so the draws are made before.
+    priced = cut_lineage(priced.select(KEY, "seq", "claim_date", "amount", "insurance_id"))
+    numbered = dense_ids(priced, [KEY, "claim_date", "seq"], "claim_id")
     return numbered.select("claim_id", KEY, "amount", F.col("claim_date").alias("date"), "insurance_id")

@@ -10,6 +10,7 @@ from carecohort.functions.dates import age_years, enroll_band
 from carecohort.functions.rng import by_group, categorical, uniform, uniform_int, uniform_real
 from carecohort.operators.sampling import dense_ids, weighted_choice
 from carecohort.operators.joins import bounded_broadcast
+from carecohort.session import cut_lineage
 
 KEY = "member_id"
 
@@ -115,7 +116,8 @@ def enroll_members(members: DataFrame, plans: DataFrame, state_weights: DataFram
                .withColumn("premium", F.round(F.col("base_rate").cast("double") * age_factor(age)
                                               * F.coalesce(F.col("factor"), F.lit(1.0)) * F.col("tier_factor"), 2)
                            .cast("decimal(12,2)")))
-    covered = dense_ids(covered, [KEY], "enrollment_id")
+    # Numbering reads its rows twice, to find the ranges and to sort them, so the draws are made before.
+    covered = dense_ids(cut_lineage(covered), [KEY], "enrollment_id")
     enrollments = covered.select("enrollment_id", "coverage_tier", "start_date", "end_date", "state", "plan_id", "premium")
     written = base.join(covered.select(KEY, "insurance_id", "enrollment_id", "plan_id", "coverage_tier",
                                        "start_date", "end_date", "premium"), KEY, "left")
